@@ -1,0 +1,72 @@
+"""Per-key state for maintenance alerts (runs in Python workers).
+
+State per (run_id, unit): the current scoring (time, prediction, subset) and
+whether an alert is open.  A row older than the current scoring never
+replaces it; an alert is raised when the current prediction drops to the
+threshold or below, and cleared when a re-score lifts it above.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# Executors run this module's functions without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("subset", T.StringType()),
+        T.StructField("alert", T.BooleanType()),
+    ]
+)
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("unit", T.LongType()),
+        T.StructField("subset", T.StringType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("alert", T.BooleanType()),
+        T.StructField("event", T.StringType()),
+    ]
+)
+
+
+def alert_step(threshold: float):
+    """The ``applyInPandasWithState`` function for a given threshold."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows[rows["prediction"].notna()]
+        if rows.empty:
+            return
+        best = rows.loc[rows["scored_at"].idxmax()]
+        old_alert = False
+        if state.exists:
+            old_ts, _, _, old_alert = state.get
+            if pd.Timestamp(best["scored_at"]) <= pd.Timestamp(old_ts):
+                return
+        alert = bool(best["prediction"] <= threshold)
+        event = "raise" if alert and not old_alert else ("clear" if old_alert and not alert else None)
+        state.update((best["scored_at"], float(best["prediction"]), best["subset"], alert))
+        yield pd.DataFrame(
+            {
+                "run_id": [key[0]],
+                "unit": [key[1]],
+                "subset": [best["subset"]],
+                "prediction": [float(best["prediction"])],
+                "scored_at": [best["scored_at"]],
+                "alert": [alert],
+                "event": [event],
+            }
+        )
+
+    return step
