@@ -9,7 +9,9 @@ which Spark evaluates once and inlines as literals.
 from __future__ import annotations
 
 import math
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from cyclewise.operators.cleaning import finite_readings
 from cyclewise.operators.labels import with_lifetime
 from cyclewise.schema import ACTIVE_SENSORS, HISTOGRAM_BINS, SENSORS
 
+# The per-partition pair sums run in Python workers; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QUARTILES = [0.25, 0.5, 0.75]
 RUL_PROBABILITIES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 # percentile_approx accuracy: rank error at most n / accuracy (0.01 % here).
@@ -109,25 +114,92 @@ def sensor_rul_correlation(train: DataFrame, sensors: list[str] = SENSORS) -> Da
     return _rank_by(_long_form(wide, sensors, "corr"), "corr").select("sensor", "corr", "rank")
 
 
+def _pair_moments(sensors: list[str], shifts: list[float]):
+    """Per-partition sums over pairwise-complete rows, as one long row per sensor pair.
+
+    For sensors a, b and the rows where both are present: n, Σa, Σb, Σa², Σb²
+    and Σab of the values minus a per-sensor shift (one observed reading, so
+    a constant sensor gives exactly zero spread).  Masked matrix products
+    compute all pairs of a batch at once.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(sensors)
+    shift = np.asarray(shifts, dtype=float)
+
+    def partial(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            x = pdf[sensors].astype("float64").to_numpy(na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sa += x0.T @ m  # [a, b] = Σ over rows with both present of a
+            saa += (x0 * x0).T @ m
+            sab += x0.T @ x0
+        if not seen:
+            return
+        ia, ib = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame(
+            {
+                "a": ia.ravel().astype("int32"),
+                "b": ib.ravel().astype("int32"),
+                "n": n.ravel(),
+                "sa": sa.ravel(),
+                "sb": sa.T.ravel(),
+                "saa": saa.ravel(),
+                "sbb": saa.T.ravel(),
+                "sab": sab.ravel(),
+            }
+        )
+
+    return partial
+
+
+_PAIR_SCHEMA = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
+
+
 def sensor_correlation_matrix(train: DataFrame, sensors: list[str] = SENSORS) -> DataFrame:
-    """Pearson matrix on pairwise-complete rows: 441 rows, symmetric, null for constant sensors."""
+    """Pearson matrix on pairwise-complete rows: 441 rows, symmetric, null for constant sensors.
+
+    Each partition reduces its rows to sums per sensor pair (vectorized in
+    ``mapInPandas``); one small aggregation adds them up.  The correlation
+    is null with fewer than two rows or no spread on either side.
+    """
     clean = finite_readings(train.select("unit", "time", *sensors)).dropDuplicates(["unit", "time"])
-    aggs = []
-    for i, a in enumerate(sensors):
-        aggs.append(
-            F.when((F.count(a) >= 2) & (F.var_samp(a) > 0), F.lit(1.0)).alias(f"{a}__{a}")
-        )
-        for b in sensors[i + 1 :]:
-            aggs.append(safe_corr(a, b).alias(f"{a}__{b}"))
-    wide = clean.agg(*aggs)
-    names = [c for c in wide.columns]
-    upper = _long_form(wide, names, "corr", name="pair").select(
-        F.split("pair", "__")[0].alias("sensor_a"), F.split("pair", "__")[1].alias("sensor_b"), "corr"
+    first = clean.agg(*[F.first(s, ignorenulls=True).alias(s) for s in sensors]).first()
+    shifts = [0.0 if first[s] is None else float(first[s]) for s in sensors]
+    sums = (
+        clean.select(*sensors)
+        .mapInPandas(_pair_moments(sensors, shifts), _PAIR_SCHEMA)
+        .groupBy("a", "b")
+        .agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+    )
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    # spread below rounding noise of the sums counts as none
+    tiny_x = F.lit(1e-12) * F.col("saa")
+    tiny_y = F.lit(1e-12) * F.col("sbb")
+    ok = (n >= 2) & (sxx > tiny_x) & (syy > tiny_y)
+    corr = F.when(F.col("a") == F.col("b"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     )
-    lower = upper.filter(F.col("sensor_a") != F.col("sensor_b")).select(
-        F.col("sensor_b").alias("sensor_a"), F.col("sensor_a").alias("sensor_b"), "corr"
+    names = F.array(*[F.lit(s) for s in sensors])
+    return sums.select(
+        F.element_at(names, F.col("a") + 1).alias("sensor_a"),
+        F.element_at(names, F.col("b") + 1).alias("sensor_b"),
+        corr.alias("corr"),
     )
-    return upper.unionByName(lower)
 
 
 def rul_histogram(train: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -46,6 +46,17 @@ def _block_of(order: str, block: int) -> Column:
     return F.floor(F.col(order) / F.lit(block)).cast("long")
 
 
+def _by_block(df: DataFrame, keys: list[str], order: str, block: int) -> DataFrame:
+    """Hash-partition rows by ``(key, block)`` into ``spark.sql.shuffle.partitions`` parts.
+
+    The count is explicit because the windows after this shuffle are heavy
+    per row: sizing the stage by shuffle bytes (as adaptive coalescing does)
+    would squeeze small-byte, high-compute data into too few tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(_BLK, _block_of(order, block)).repartition(parts, *keys, _BLK)
+
+
 def _block_table(x: DataFrame, keys: list[str], order: str, reach: int) -> DataFrame:
     """Per ``(key, block)``: size, first and last position, and key's highest order.
 
@@ -80,7 +91,7 @@ def _numbered(
     reach: int,
 ) -> DataFrame:
     """Rows shuffled by ``(key, block)`` with ``_pos``, block bounds and ``_key_last``."""
-    x = df.withColumn(_BLK, _block_of(order, block)).repartition(*keys, _BLK)
+    x = _by_block(df, keys, order, block)
     if dedupe:
         x = x.dropDuplicates([*keys, _BLK, order])
     blocks = _block_table(x, keys, order, reach)
@@ -107,16 +118,50 @@ def ordinal_positions(
     return x.withColumnRenamed(_POS, position).drop(_BLK, _START, _END, _LAST)
 
 
-def _frame_columns(
-    cols: Sequence[str], n: int, frame
-) -> tuple[list[Column], list[str]]:
-    exprs, names = [], []
+def _rolling(df: DataFrame, spec, cols: Sequence[str], n: int, keep: list[str]) -> DataFrame:
+    """Trailing ``n``-row mean and sample std of ``cols`` along the ordered ``spec``.
+
+    Running counts and sums are incremental (constant work per row), and
+    each frame is the difference of two running values ``n`` rows apart, so
+    the cost does not grow with ``n``.  Values are shifted by the first
+    non-null value of the partition before summing, which keeps the sums
+    small and makes a constant series exactly zero spread.
+    """
+    cum = spec.rowsBetween(Window.unboundedPreceding, 0)
+    idx = list(range(len(cols)))
+    step = df.select(
+        *keep, *cols, *[F.first(c, ignorenulls=True).over(cum).alias(f"_ref{i}") for i, c in zip(idx, cols)]
+    )
+    sums = []
+    for i, c in zip(idx, cols):
+        x = F.col(c) - F.col(f"_ref{i}")
+        sums += [
+            F.count(c).over(cum).alias(f"_c{i}"),
+            F.coalesce(F.sum(x).over(cum), F.lit(0.0)).alias(f"_s{i}"),
+            F.coalesce(F.sum(x * x).over(cum), F.lit(0.0)).alias(f"_q{i}"),
+        ]
+    step = step.select(*keep, *[f"_ref{i}" for i in idx], *sums)
+    out = []
+    for i, c in zip(idx, cols):
+        count = F.col(f"_c{i}") - F.lag(f"_c{i}", n, 0).over(spec)
+        total = F.col(f"_s{i}") - F.lag(f"_s{i}", n, 0.0).over(spec)
+        squares = F.col(f"_q{i}") - F.lag(f"_q{i}", n, 0.0).over(spec)
+        complete = count == F.lit(n)
+        mean = total / F.lit(float(n)) + F.col(f"_ref{i}")
+        if n > 1:
+            var = F.greatest(F.lit(0.0), (squares - total * total / F.lit(float(n))) / F.lit(float(n - 1)))
+            std = F.when(complete, F.sqrt(var))
+        else:
+            std = F.lit(None).cast("double")  # a sample std needs two values
+        out += [F.when(complete, mean).alias(f"{c}_mean"), std.alias(f"{c}_std")]
+    return step.select(*keep, *out)
+
+
+def _stat_names(cols: Sequence[str]) -> list[str]:
+    names = []
     for c in cols:
-        complete = F.count(c).over(frame) == F.lit(n)
-        exprs.append(F.when(complete, F.avg(c).over(frame)).alias(f"{c}_mean"))
-        exprs.append(F.when(complete, F.stddev_samp(c).over(frame)).alias(f"{c}_std"))
         names += [f"{c}_mean", f"{c}_std"]
-    return exprs, names
+    return names
 
 
 def trailing_window_stats(
@@ -143,14 +188,16 @@ def trailing_window_stats(
     x = _numbered(df, keys, order, block, dedupe, reach=reach)
 
     out_cols = [*keys, order, *carry]
-    tail = [F.col(_LAST).alias(last_name)] if last_name else []
 
     # Frames that lie inside their own block, and every row of a key's first block.
     wb = Window.partitionBy(*keys, _BLK).orderBy(order)
-    frame_in = wb.rowsBetween(-reach, 0)
-    stats_in, stat_names = _frame_columns(cols, n, frame_in)
+    stat_names = _stat_names(cols)
     inside = (F.col(_POS) - F.col(_START) >= F.lit(reach)) | (F.col(_START) == F.lit(1))
-    interior = x.select(*out_cols, *stats_in, *tail, inside.alias("_inside")).filter("_inside")
+    tail_cols = [_LAST] if last_name else []
+    marked = x.withColumn("_inside", inside)
+    interior = _rolling(marked, wb, cols, n, [*out_cols, *tail_cols, _BLK, "_inside"]).filter("_inside")
+    if last_name:
+        interior = interior.withColumnRenamed(_LAST, last_name)
     result_cols = [*out_cols, *stat_names, *([last_name] if last_name else [])]
     if reach == 0:
         return interior.select(*result_cols)
@@ -169,17 +216,10 @@ def trailing_window_stats(
         .withColumn(_TGT, F.explode(F.concat(own, earlier)))
     )
     wt = Window.partitionBy(*keys, _TGT).orderBy(_POS)
-    stats_edge, _ = _frame_columns(cols, n, wt.rowsBetween(-reach, 0))
-    edge = (
-        ctx.select(
-            *out_cols,
-            *stats_edge,
-            *tail,
-            (F.col(_BLK) == F.col(_TGT)).alias("_own"),
-        )
-        .filter("_own")
-        .drop("_own")
-    )
+    ctx = ctx.withColumn("_own", F.col(_BLK) == F.col(_TGT))
+    edge = _rolling(ctx, wt, cols, n, [*out_cols, *tail_cols, _TGT, _POS, "_own"]).filter("_own")
+    if last_name:
+        edge = edge.withColumnRenamed(_LAST, last_name)
     return interior.select(*result_cols).unionByName(edge.select(*result_cols))
 
 
@@ -198,7 +238,7 @@ def with_key_last(
     rows are not shuffled a second time by key alone.
     """
     keys = _keys(key)
-    x = df.withColumn(_BLK, _block_of(order, block)).repartition(*keys, _BLK)
+    x = _by_block(df, keys, order, block)
     if dedupe:
         x = x.dropDuplicates([*keys, _BLK, order])
     blocks = x.groupBy(*keys, _BLK).agg(F.max(order).alias("_blk_last"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,21 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Streaming state, changelog tables and lineage cuts live below it.  The
-    setting must name storage every executor can reach; it is never
-    replaced by a machine-local folder.
+    Streaming state, changelog tables and lineage cuts live below it.  On a
+    cluster the setting must name storage every executor can reach, and it
+    is required.  Only a single-machine ``local`` session without the
+    setting gets a fresh folder of its own, recorded in the session.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage that all executors can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at shared storage that all executors can reach"
+            )
+        root = tempfile.mkdtemp(prefix="cyclewise-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
