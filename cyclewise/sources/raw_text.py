@@ -169,3 +169,46 @@ def load_dataset(raw: DataFrame, folder: str, subset: str) -> Parsed:
         "rul",
     )
     return Parsed(readings.unionByName(truth_rows), traj.quarantine.unionByName(truth.quarantine))
+
+
+_BASE = r"regexp_extract(file_name, '([^/]*)$', 1)"
+_FOLDER = r"regexp_extract(file_name, '^(.*)/[^/]*$', 1)"
+_READING_COLS = ",\n       ".join(
+    f"CASE WHEN lower(tok[{i + 3}]) = 'nan' THEN NULL ELSE CAST(tok[{i + 3}] AS DOUBLE) END AS {c}"
+    for i, c in enumerate(READINGS)
+)
+
+# Reference SQL (DuckDB) for the two text parsers above.
+READ_TRAJECTORIES_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, {_BASE} AS base,
+         trim(regexp_replace(line, '\\r$', ''), ' \t') AS body
+  FROM raw_lines
+), t AS (
+  SELECT *, regexp_split_to_array(body, '[ \t]+') AS tok,
+         regexp_extract(base, '^(train|test)_(.+)\\.txt$', 1) AS split,
+         regexp_extract(base, '^(train|test)_(.+)\\.txt$', 2) AS subset
+  FROM l WHERE body <> '' AND regexp_matches(base, '^(train|test)_(.+)\\.txt$')
+)
+SELECT {_FOLDER} AS folder, split, subset, file_name, line_no,
+       CAST(tok[1] AS BIGINT) AS unit, CAST(tok[2] AS BIGINT) AS time,
+       {_READING_COLS}
+FROM t
+WHERE len(tok) = {N_FIELDS}
+  AND regexp_matches(tok[1], '^[+-]?[0-9]+$') AND regexp_matches(tok[2], '^[+-]?[0-9]+$')
+  AND list_bool_and(list_transform(tok[3:{N_FIELDS}],
+        lambda x: regexp_matches(x, '{NUMBER_TOKEN}') OR lower(x) = 'nan'))
+"""
+
+READ_RUL_TRUTH_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, {_BASE} AS base, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS body
+  FROM raw_lines
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS unit
+  FROM l WHERE body <> '' AND regexp_matches(base, '^RUL_(.+)\\.txt$')
+)
+SELECT {_FOLDER} AS folder, regexp_extract(base, '^RUL_(.+)\\.txt$', 1) AS subset, file_name,
+       unit::BIGINT AS unit, CAST(body AS BIGINT) AS rul, line_no
+FROM n WHERE regexp_matches(body, '^[+-]?[0-9]+$')
+"""
