@@ -57,6 +57,17 @@ def _by_block(df: DataFrame, keys: list[str], order: str, block: int) -> DataFra
     return df.withColumn(_BLK, _block_of(order, block)).repartition(parts, *keys, _BLK)
 
 
+def _attach_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the per-block table onto rows already partitioned by ``(key, block)``.
+
+    A shuffled hash join built on the block table keeps the rows in their
+    partitions and sort order; only the block table (one row per block) is
+    shuffled.  Neither side is broadcast: the block table grows with the
+    number of units, and the rows are the bulk of the data.
+    """
+    return rows.join(blocks.hint("shuffle_hash"), [*keys, _BLK])
+
+
 def _block_table(x: DataFrame, keys: list[str], order: str, reach: int) -> DataFrame:
     """Per ``(key, block)``: size, first and last position, and key's highest order.
 
@@ -95,7 +106,7 @@ def _numbered(
     if dedupe:
         x = x.dropDuplicates([*keys, _BLK, order])
     blocks = _block_table(x, keys, order, reach)
-    x = x.join(blocks, [*keys, _BLK])
+    x = _attach_blocks(x, blocks, keys)
     wb = Window.partitionBy(*keys, _BLK).orderBy(order)
     return x.withColumn(_POS, F.col(_START) - F.lit(1) + F.row_number().over(wb))
 
@@ -245,4 +256,4 @@ def with_key_last(
     blocks = blocks.select(
         *keys, _BLK, F.max("_blk_last").over(Window.partitionBy(*keys)).alias(last_name)
     )
-    return x.join(blocks, [*keys, _BLK]).drop(_BLK)
+    return _attach_blocks(x, blocks, keys).drop(_BLK)
