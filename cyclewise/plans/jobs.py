@@ -5,8 +5,9 @@ and writes its detail tables as Parquet below ``out_dir`` (by default a
 fresh folder under the cluster's ``spark.checkpoint.dir``).
 
 Fits are the expensive step and are shared: a fitted model is kept for the
-session, keyed by the data folder, the model kind and its parameters, so
-the jobs and the fit queries over the same folder train each model once.
+Spark application, keyed by the data folder, the model kind and its
+parameters, so the jobs and the fit queries over the same folder train each
+model once.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def fitted_forest(spark: SparkSession, data_dir: str, params: models.ForestParam
         train = models.complete_rows(scaled.filter(F.col("split") == "train"), RAW_FEATURES)
         return scaled, models.fit_forest(train, RAW_FEATURES, params=params)
 
-    return _shared_fit((data_dir, "forest", params), fit)
+    return _shared_fit((spark.sparkContext.applicationId, data_dir, "forest", params), fit)
 
 
 def fit_random_forest(
@@ -122,18 +123,23 @@ def _windowed_sets(spark: SparkSession, data_dir: str, cap: int | None):
 
 
 def fitted_booster(
-    spark: SparkSession, data_dir: str, cap: int | None, params: models.BoostingParams = models.BoostingParams()
+    spark: SparkSession,
+    data_dir: str,
+    cap: int | None,
+    params: models.BoostingParams = models.BoostingParams(),
+    concurrent: int = 1,
 ):
     def fit():
         tr, te = _windowed_sets(spark, data_dir, cap)
-        tr = tr.persist()
-        return tr, te, models.fit_boosted(tr, WINDOW_FEATURES, params=params)
+        return tr, te, models.fit_boosted(tr, WINDOW_FEATURES, params=params, concurrent=concurrent)
 
-    return _shared_fit((data_dir, "booster", cap, params), fit)
+    return _shared_fit((spark.sparkContext.applicationId, data_dir, "booster", cap, params), fit)
 
 
-def _boosted_predictions(spark: SparkSession, data_dir: str, cap: int | None, params=models.BoostingParams()):
-    tr, te, model = fitted_booster(spark, data_dir, cap, params)
+def _boosted_predictions(
+    spark: SparkSession, data_dir: str, cap: int | None, params=models.BoostingParams(), concurrent: int = 1
+):
+    tr, te, model = fitted_booster(spark, data_dir, cap, params, concurrent)
     scored = models.predict(model, te, WINDOW_FEATURES)
     if cap is not None:
         scored = scored.withColumn("prediction", cap_above("prediction", cap))
@@ -247,7 +253,9 @@ def boosted_depth_sweep(
     from dataclasses import replace
 
     def one(depth: int):
-        _, _, scored = _boosted_predictions(spark, data_dir, cap, replace(params, max_depth=depth))
+        _, _, scored = _boosted_predictions(
+            spark, data_dir, cap, replace(params, max_depth=depth), concurrent=len(depths)
+        )
         return scored.select(F.lit(depth).cast("bigint").alias("max_depth"), "rul", "prediction")
 
     with ThreadPoolExecutor(max_workers=len(depths)) as pool:
