@@ -190,8 +190,8 @@ def windowed_rul_job(
     )
     out_dir = out_dir or run_folder(spark, "windowed_rul_job")
     _write(scored.select("unit", "subset", "rul", "prediction"), out_dir, "predictions")
-    fitted = models.boosted_to_ensemble(model, WINDOW_FEATURES, f"{out_dir}/model")
-    attributions = ensemble.shap_values(scored, fitted, WINDOW_FEATURES)
+    fitted = models.boosted_to_ensemble(model.model, WINDOW_FEATURES, f"{out_dir}/model")
+    attributions = ensemble.shap_values(models.fill_missing(scored, model.fill), fitted, WINDOW_FEATURES)
     _write(attributions, out_dir, "attributions")
     _write(importance(spark.read.parquet(f"{out_dir}/attributions")), out_dir, "importance")
     cases = scored.withColumn("run_id", F.lit("windowed")).withColumn("abs_error", err)
