@@ -213,6 +213,44 @@ def latest_predictions_merge(predictions: DataFrame) -> DataFrame:
     )
 
 
+def unit_error_trend(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Every non-null scoring of a unit in scored_at order, with its error and the change from the one before.
+
+    Shows whether re-scoring a unit converges.  Copies of a scoring count
+    once; the window holds one unit's scorings of one run.
+    """
+    scored = (
+        predictions.filter(F.col("prediction").isNotNull())
+        .dropDuplicates(["run_id", "unit", "scored_at"])
+        .join(dedupe_truth(truth).select("unit", "rul"), "unit")
+    )
+    w = Window.partitionBy("run_id", "unit").orderBy("scored_at")
+    err = F.abs(F.col("prediction") - F.col("rul"))
+    x = scored.select("run_id", "unit", "scored_at", "prediction", "rul", err.alias("abs_error"))
+    return x.select(
+        "run_id",
+        "unit",
+        F.row_number().over(w).cast("bigint").alias("version"),
+        "scored_at",
+        "prediction",
+        "rul",
+        "abs_error",
+        (F.col("abs_error") - F.lag("abs_error").over(w)).alias("abs_error_change"),
+    )
+
+
+def prediction_drift_by_subset(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per run and subset: spread of current predictions next to the mean truth and mean error."""
+    s = scored_units(predictions, truth)
+    return s.groupBy("run_id", "subset").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.stddev_samp("prediction").alias("std_prediction"),
+        F.avg(F.col("rul").cast("double")).alias("mean_rul"),
+        F.avg(F.col("prediction") - F.col("rul")).alias("mean_error"),
+    )
+
+
 _CURRENT = """cur AS (
   SELECT run_id, unit, arg_max(subset, scored_at) AS subset, arg_max(prediction, scored_at) AS prediction,
          max(scored_at) AS scored_at
@@ -313,3 +351,20 @@ SELECT run_id, unit, CASE WHEN t_ok IS NOT NULL THEN s_ok ELSE s_any END AS subs
        coalesce(t_ok, t_any) AS scored_at, n_versions
 FROM k
 """
+
+UNIT_ERROR_TREND_SQL = """
+WITH p AS (
+  SELECT DISTINCT run_id, unit, scored_at, prediction FROM unit_predictions WHERE prediction IS NOT NULL
+), truth AS (SELECT unit, max(rul) AS rul FROM test_truth GROUP BY unit),
+e AS (SELECT p.*, t.rul, abs(p.prediction - t.rul) AS abs_error FROM p JOIN truth t ON p.unit = t.unit)
+SELECT run_id, unit, row_number() OVER w::BIGINT AS version, scored_at, prediction, rul, abs_error,
+       abs_error - lag(abs_error) OVER w AS abs_error_change
+FROM e WINDOW w AS (PARTITION BY run_id, unit ORDER BY scored_at)
+"""
+
+PREDICTION_DRIFT_BY_SUBSET_SQL = f"""
+WITH {_CURRENT}
+SELECT run_id, subset, count(*)::BIGINT AS n_units, avg(prediction) AS mean_prediction,
+       stddev_samp(prediction) AS std_prediction, avg(rul::DOUBLE) AS mean_rul, avg(prediction - rul) AS mean_error
+FROM s GROUP BY run_id, subset
+"""

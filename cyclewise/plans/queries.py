@@ -245,6 +245,14 @@ def units_near_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.units_near_failure(tables.unit_predictions(spark, data_dir))
 
 
+def unit_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.unit_error_trend(*_scored(spark, data_dir))
+
+
+def prediction_drift_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.prediction_drift_by_subset(*_scored(spark, data_dir))
+
+
 def latest_predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.latest_predictions_merge(tables.unit_predictions(spark, data_dir))
 
