@@ -92,6 +92,15 @@ def last_cycle_rows(test: DataFrame) -> DataFrame:
     return last.select("_row.subset", "unit", "time", *[F.col(f"_row.{c}").alias(c) for c in READINGS])
 
 
+def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in (unit, time) order, for a quick look at a log.
+
+    A sort with a limit is planned as a per-partition top-``n`` merged once,
+    so no full sort of the table happens.
+    """
+    return df.orderBy("unit", "time").limit(n)
+
+
 def model_input_columns(catalog: DataFrame) -> list[str]:
     """Reading columns the catalog marks as model inputs, in field order.
 
@@ -162,6 +171,10 @@ WITH one AS (SELECT * FROM test_cycles QUALIFY row_number() OVER (PARTITION BY u
 SELECT subset, unit, time, {_CLEAN} FROM one
 """
 
+PREVIEW_ROWS_SQL = """
+SELECT * FROM train_cycles ORDER BY unit, time LIMIT 5
+"""
+
 DROP_CONSTANT_SENSORS_SQL = f"""
 WITH one AS (SELECT * FROM train_cycles QUALIFY row_number() OVER (PARTITION BY unit, time) = 1),
 clean AS (SELECT subset, unit, time, {_CLEAN} FROM one)

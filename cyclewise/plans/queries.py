@@ -108,6 +108,10 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_features(tables.train_cycles(spark, data_dir))
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.preview_rows(tables.train_cycles(spark, data_dir))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.latest_snapshot(tables.test_cycles(spark, data_dir))
 
