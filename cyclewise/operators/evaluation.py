@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions.columns import cap_above, error_metrics
 from cyclewise.operators.cleaning import dedupe_truth
+from cyclewise.operators.windows import ordinal_positions
 from cyclewise.schema import RUL_CAP
 
 RMSE_GOAL = 25.0
@@ -115,10 +116,14 @@ def rmse_improvement(
 
 
 def prediction_series(predictions: DataFrame, truth: DataFrame) -> DataFrame:
-    """Truth and prediction per unit with its position in unit order within the run."""
+    """Truth and prediction per unit with its position in unit order within the run.
+
+    Positions come from block prefix sums, so a run with many units is not
+    numbered inside one task.
+    """
     s = scored_units(predictions, truth)
-    w = Window.partitionBy("run_id").orderBy("unit")
-    return s.select("run_id", "unit", F.row_number().over(w).cast("bigint").alias("position"), "rul", "prediction")
+    ranked = ordinal_positions(s, "run_id", "unit", position="position")
+    return ranked.select("run_id", "unit", F.col("position").cast("bigint").alias("position"), "rul", "prediction")
 
 
 def prediction_parity(predictions: DataFrame, truth: DataFrame) -> DataFrame:
