@@ -129,43 +129,53 @@ def ordinal_positions(
     return x.withColumnRenamed(_POS, position).drop(_BLK, _START, _END, _LAST)
 
 
-def _rolling(df: DataFrame, spec, cols: Sequence[str], n: int, keep: list[str]) -> DataFrame:
-    """Trailing ``n``-row mean and sample std of ``cols`` along the ordered ``spec``.
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _rolling(
+    df: DataFrame, partition: Sequence[str], order: str, cols: Sequence[str], n: int, keep: list[str]
+) -> DataFrame:
+    """Trailing ``n``-row mean and sample std of ``cols`` along ``order`` within ``partition``.
 
     Running counts and sums are incremental (constant work per row), and
     each frame is the difference of two running values ``n`` rows apart, so
     the cost does not grow with ``n``.  Values are shifted by the first
     non-null value of the partition before summing, which keeps the sums
-    small and makes a constant series exactly zero spread.
+    small and makes a constant series exactly zero spread.  The expressions
+    are written as SQL text so that the many window columns are built in
+    one call per step.
     """
-    cum = spec.rowsBetween(Window.unboundedPreceding, 0)
+    over = f"PARTITION BY {', '.join(_q(c) for c in partition)} ORDER BY {_q(order)}"
+    cum = f"OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    lag = f"OVER ({over})"
+    kept = [_q(c) for c in keep]
     idx = list(range(len(cols)))
-    step = df.select(
-        *keep, *cols, *[F.first(c, ignorenulls=True).over(cum).alias(f"_ref{i}") for i, c in zip(idx, cols)]
+    step = df.selectExpr(
+        *kept, *[_q(c) for c in cols], *[f"first({_q(c)}, true) {cum} AS _ref{i}" for i, c in zip(idx, cols)]
     )
     sums = []
     for i, c in zip(idx, cols):
-        x = F.col(c) - F.col(f"_ref{i}")
+        x = f"({_q(c)} - _ref{i})"
         sums += [
-            F.count(c).over(cum).alias(f"_c{i}"),
-            F.coalesce(F.sum(x).over(cum), F.lit(0.0)).alias(f"_s{i}"),
-            F.coalesce(F.sum(x * x).over(cum), F.lit(0.0)).alias(f"_q{i}"),
+            f"count({_q(c)}) {cum} AS _c{i}",
+            f"coalesce(sum({x}) {cum}, 0D) AS _s{i}",
+            f"coalesce(sum({x} * {x}) {cum}, 0D) AS _q{i}",
         ]
-    step = step.select(*keep, *[f"_ref{i}" for i in idx], *sums)
+    step = step.selectExpr(*kept, *[f"_ref{i}" for i in idx], *sums)
     out = []
     for i, c in zip(idx, cols):
-        count = F.col(f"_c{i}") - F.lag(f"_c{i}", n, 0).over(spec)
-        total = F.col(f"_s{i}") - F.lag(f"_s{i}", n, 0.0).over(spec)
-        squares = F.col(f"_q{i}") - F.lag(f"_q{i}", n, 0.0).over(spec)
-        complete = count == F.lit(n)
-        mean = total / F.lit(float(n)) + F.col(f"_ref{i}")
+        count = f"(_c{i} - lag(_c{i}, {n}, 0) {lag})"
+        total = f"(_s{i} - lag(_s{i}, {n}, 0D) {lag})"
+        squares = f"(_q{i} - lag(_q{i}, {n}, 0D) {lag})"
+        complete = f"{count} = {n}"
+        out.append(f"CASE WHEN {complete} THEN {total} / {float(n)}D + _ref{i} END AS {_q(c + '_mean')}")
         if n > 1:
-            var = F.greatest(F.lit(0.0), (squares - total * total / F.lit(float(n))) / F.lit(float(n - 1)))
-            std = F.when(complete, F.sqrt(var))
+            var = f"greatest(0D, ({squares} - {total} * {total} / {float(n)}D) / {float(n - 1)}D)"
+            out.append(f"CASE WHEN {complete} THEN sqrt({var}) END AS {_q(c + '_std')}")
         else:
-            std = F.lit(None).cast("double")  # a sample std needs two values
-        out += [F.when(complete, mean).alias(f"{c}_mean"), std.alias(f"{c}_std")]
-    return step.select(*keep, *out)
+            out.append(f"CAST(NULL AS DOUBLE) AS {_q(c + '_std')}")  # a sample std needs two values
+    return step.selectExpr(*kept, *out)
 
 
 def _stat_names(cols: Sequence[str]) -> list[str]:
@@ -201,12 +211,13 @@ def trailing_window_stats(
     out_cols = [*keys, order, *carry]
 
     # Frames that lie inside their own block, and every row of a key's first block.
-    wb = Window.partitionBy(*keys, _BLK).orderBy(order)
     stat_names = _stat_names(cols)
     inside = (F.col(_POS) - F.col(_START) >= F.lit(reach)) | (F.col(_START) == F.lit(1))
     tail_cols = [_LAST] if last_name else []
     marked = x.withColumn("_inside", inside)
-    interior = _rolling(marked, wb, cols, n, [*out_cols, *tail_cols, _BLK, "_inside"]).filter("_inside")
+    interior = _rolling(marked, [*keys, _BLK], order, cols, n, [*out_cols, *tail_cols, _BLK, "_inside"]).filter(
+        "_inside"
+    )
     if last_name:
         interior = interior.withColumnRenamed(_LAST, last_name)
     result_cols = [*out_cols, *stat_names, *([last_name] if last_name else [])]
@@ -226,9 +237,8 @@ def trailing_window_stats(
         x.filter(near_edge)
         .withColumn(_TGT, F.explode(F.concat(own, earlier)))
     )
-    wt = Window.partitionBy(*keys, _TGT).orderBy(_POS)
     ctx = ctx.withColumn("_own", F.col(_BLK) == F.col(_TGT))
-    edge = _rolling(ctx, wt, cols, n, [*out_cols, *tail_cols, _TGT, _POS, "_own"]).filter("_own")
+    edge = _rolling(ctx, [*keys, _TGT], _POS, cols, n, [*out_cols, *tail_cols, _TGT, _POS, "_own"]).filter("_own")
     if last_name:
         edge = edge.withColumnRenamed(_LAST, last_name)
     return interior.select(*result_cols).unionByName(edge.select(*result_cols))
