@@ -30,15 +30,27 @@ def with_split(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+def distinct_cycles(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``; rows sharing the keys are copies.
+
+    ``subset`` is fixed per unit, so it joins the grouping keys and only
+    numeric readings are carried by ``first``: that keeps the aggregation
+    hash-based (no sort), with copies folded before the shuffle.
+    """
+    group = [*keys, *(["subset"] if "subset" in df.columns and "subset" not in keys else [])]
+    rest = [c for c in df.columns if c not in group]
+    return df.groupBy(*group).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
+
+
 def dedupe_cycles(train: DataFrame, test: DataFrame) -> DataFrame:
     """One clean row per (split, unit, time), non-finite readings as null.
 
     Rows sharing (split, unit, time) are copies, so keeping any one of them
     is exact.  The hash shuffle on all three keys spreads a long history over
-    many tasks, and copies are folded before the shuffle.
+    many tasks.
     """
     both = with_split(train, test)
-    return finite_readings(both.dropDuplicates(["split", "unit", "time"]))
+    return finite_readings(distinct_cycles(both, ["split", "unit", "time"]))
 
 
 def _bad_cells(df: DataFrame, readings: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewise.operators.cleaning import finite_readings
+from cyclewise.operators.cleaning import distinct_cycles, finite_readings
 from cyclewise.operators.windows import trailing_window_stats
 from cyclewise.schema import ACTIVE_SENSORS, READINGS, SETTINGS, WINDOW, window_feature_names
 
@@ -115,7 +115,7 @@ def drop_constant_sensors(train: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct training cycles with only the catalog's model-input readings kept."""
     keep = model_input_columns(catalog)
     clean = finite_readings(train.select("subset", "unit", "time", *keep))
-    return clean.dropDuplicates(["unit", "time"]).select("subset", "unit", "time", *keep)
+    return distinct_cycles(clean, ["unit", "time"]).select("subset", "unit", "time", *keep)
 
 
 _FEATURES = window_feature_names()
