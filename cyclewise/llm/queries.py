@@ -1,20 +1,87 @@
 """Named queries of ``(spark, data_dir)`` over whole text tables.
 
 Each applies one operator of this package with production parameters and
-reduces its output to a row per document, page, query or piece.
+reduces its output to a row per document, page, query or piece.  Tokenizer
+files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cyclewise.llm import jaccard, lines, neighbours, packing, personal, pieces, quality, toxicity, urls
 
-from cyclewise.llm import jaccard
+URL_RULES = (
+    urls.Rule("allow", "org/"),
+    urls.Rule("block", "example.org/es/"),
+    urls.Rule("block", "example.org/en/1"),
+    urls.Rule("allow", "com/fr/"),
+    urls.Rule("block", "com/de/"),
+)
+#: Key of the pseudonyms; a deployment passes its own secret to ``personal.pseudonymize``.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "cyclewise")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
+    )
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts of every document and a digest of the text left after dropping shared lines."""
+    kept = lines.drop_shared_lines(_table(spark, data_dir, "documents"), min_chars=40, min_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    coded = pieces.encode_and_decode(_table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and repetition counts of every document and whether the quality rules keep it."""
+    return quality.judge(_table(spark, data_dir, "documents")).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced by format-preserving pseudonyms."""
+    return personal.pseudonymize(_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document under 3-word shingles and a Jaccard similarity of 0.9 or more."""
     return jaccard.jaccard_components(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    packed = packing.pack(_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), size=2048, end_id=1)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

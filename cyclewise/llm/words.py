@@ -66,9 +66,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """All words of a batch: byte ``starts`` and ``ends``, ``hashes``, and ``bounds`` of each text's words."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, inside: np.ndarray = INSIDE):
+        """``inside`` says for each byte value whether it belongs to words."""
         data, at = text_bytes(column)
-        inside = INSIDE[data]
+        inside = inside[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
