@@ -22,6 +22,7 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cyclewise.llm.words import WHITE_SPACE
 
@@ -56,7 +57,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, key binary, at array<int>")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     out = []
     for value, places in zip(text, dropped):
