@@ -16,6 +16,7 @@ a queue of its own; repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 from collections.abc import Iterator
@@ -32,10 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens of a block, which one task packs at a time.
 BLOCK_TOKENS = 1 << 22
-#: Distinct words whose ids a task keeps; the table starts anew beyond that.
-TABLE = 400_000
-#: White space after white space, where splitting at spaces could change the tokens.
-UNSAFE = re.compile(r"\s (?:\s|$)")
+#: Runs of white space this long overflow the faster library's stack; the other one takes such texts.
+BLANK_RUN = 50_000
+#: How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
     "doc_id long, start long, length long, tokens binary, doc_tokens long, "
@@ -43,31 +44,42 @@ PIECES = (
 )
 
 
+def byte_tokens(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Byte-level BPE tokens as bytes; the file writes unprintable bytes as characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {bytes(byte[c] for c in token): n for token, n in vocabulary.items()}
+
+
 class Tokenizer:
-    """Ids of texts as packed integers, each distinct space-led word encoded once."""
+    """Ids of whole texts from a byte-level BPE file in the format of the ``tokenizers`` library.
+
+    The merges run in ``tiktoken``, which gives the same ids in a fraction of
+    the time.  That needs ids in the order of the merges, which is checked.
+    Special tokens written out in a text are ordinary text.
+    """
 
     def __init__(self, tokenizer_file: str):
+        import tiktoken
         import tokenizers
 
-        self.model = tokenizers.Tokenizer.from_file(tokenizer_file)
-        self.model.encode_special_tokens = True  # special tokens written out in a text are ordinary text
-        self.kind = "<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4"
-        self.table: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+        self.careful = tokenizers.Tokenizer.from_file(tokenizer_file)
+        self.careful.encode_special_tokens = True
+        with open(tokenizer_file, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {token["content"] for token in content["added_tokens"]}
+        vocabulary = {token: n for token, n in content["model"]["vocab"].items() if token not in special}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{tokenizer_file}: token ids do not follow the merges")
+        self.kind = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
+        self.model = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=byte_tokens(vocabulary), special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if UNSAFE.search(text):
-            return self._plain([text])[0]
-        first, *rest = text.split(" ")
-        new = [w for w in dict.fromkeys(rest) if w not in self.table]
-        if len(self.table) + len(new) > TABLE:
-            self.table, new = {}, list(dict.fromkeys(rest))
-        if new:
-            self.table.update(zip(new, self._plain([" " + w for w in new])))
-        return b"".join([self._plain([first])[0] if first else b"", *map(self.table.__getitem__, rest)])
+        if len(text) > BLANK_RUN and re.search(rf"\s{{{BLANK_RUN}}}", text):
+            return np.array(self.careful.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        return np.array(self.model.encode_ordinary(text), self.kind).tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -77,7 +89,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         tokenizer = Tokenizer(tokenizer_file)
         end = np.array([end_id], tokenizer.kind).tobytes()
         for whole in batches:
-            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
+            for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
                 ids = [tokenizer.encode(text or "") + end for text in batch.column(2).to_pylist()]
                 n = pa.array([len(x) // len(end) for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ ODD = [
     None, "", " ", "\n\n", "a", "  lead and trail  ", "tab\tand\x0bmore\x0c\r\n x", "x" * 50_000, "é è ▁ ▁▁ ü\n▁ñ", "a  b   c \n  d\n\n\n e ",
     "one two three four five six one two three four five", "same " * 700, "A line that is long enough to be shared by many texts.\nrest",
     "  a LINE that is long enough to be shared by many texts.\t\nother\nA line that is long enough to be shared by many texts.",
-    "# * $ % & | < > !", "日本語 の テキスト 𝒳", "a b c　 d", "<|endoftext|> <s> </s>", "word " * 9, "word\x00null",
+    "# * $ % & | < > !", "日本語 の テキスト 𝒳", "a b c　 d", "<|endoftext|> <s> </s>", "word " * 9, "word\x00null", "gap" + " " * 200_000 + "gap",
 ]
 
 
