@@ -117,15 +117,16 @@ def sequence_end(position: int, total: int, size: int) -> tuple[int, int, int]:
     raise ValueError("position beyond the stream")
 
 
-def pack_block(rows: pa.Table, size: int) -> pa.Table:
-    """Pieces of one block's documents, in packed order."""
+def pack_block(rows: pa.Table, plan: pa.Table, size: int) -> pa.Table:
+    """Pieces of one block's documents, in packed order; ``plan`` has a row for each source in the block."""
     rows = rows.sort_by([("source", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-    source = np.unique(np.array(["" if s is None else "s" + s for s in rows["source"].to_pylist()]), return_inverse=True)[1]
+    queues = {source: k for k, source in enumerate(plan["source"].to_pylist())}
+    source = np.array([queues[s] for s in rows["source"].to_pylist()])
     order = np.argsort(source, kind="stable")
-    heads = np.searchsorted(source[order], np.arange(source.max() + 2))
-    share, credit = (rows[c].to_numpy()[order[heads[:-1]]].astype(float) for c in ("share", "credit"))
+    heads = np.searchsorted(source[order], np.arange(len(queues) + 1))
+    share, credit = (plan[c].to_numpy().astype(float) for c in ("share", "credit"))
     n, ids, width = rows["n"].to_numpy(), rows["ids"], rows["width"][0].as_py()
-    position, total = rows["before"][0].as_py(), rows["total"][0].as_py()
+    position, total = plan["before"][0].as_py(), plan["total"][0].as_py()
     next_, last = heads[:-1].copy(), heads[1:]
     out = []
     start, end, number = sequence_end(position, total, size)
@@ -184,10 +185,9 @@ def pack(
         scale = sum(shares.values())
         share = F.coalesce(F.create_map(*[F.lit(v) for k, x in shares.items() for v in (k, x / scale)])[F.col("source")], F.lit(0.0))
     plan = counts.select("block", "source", share.alias("share"), own.alias("own")).join(before, "block").select(
-        F.col("block").alias("at"), F.col("source").alias("queue"), "share", "before",
-        (F.col("share") * F.col("before") - F.col("own")).alias("credit"),
+        "block", "source", "share", "before", (F.col("share") * F.col("before") - F.col("own")).alias("credit"),
+        F.lit(total).cast("long").alias("total"),
     )
-    rows = tokens.join(plan, (F.col("block") == F.col("at")) & F.col("source").eqNullSafe(F.col("queue"))).select(
-        "block", "doc_id", "source", "n", "width", "ids", "share", "credit", "before", F.lit(total).cast("long").alias("total")
+    return tokens.groupBy("block").cogroup(plan.groupBy("block")).applyInArrow(
+        lambda rows, queues: pack_block(rows, queues, size), PIECES
     )
-    return rows.groupBy("block").applyInArrow(lambda table: pack_block(table, size), PIECES)
