@@ -188,6 +188,7 @@ def pack(
         "block", "source", "share", "before", (F.col("share") * F.col("before") - F.col("own")).alias("credit"),
         F.lit(total).cast("long").alias("total"),
     )
+    plan = written(plan, "packing-plan")
     return tokens.groupBy("block").cogroup(plan.groupBy("block")).applyInArrow(
         lambda rows, queues: pack_block(rows, queues, size), PIECES
     )
