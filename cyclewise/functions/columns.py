@@ -39,28 +39,36 @@ def cap_above_long(c: str | Column, cap: int) -> Column:
     return F.when(c > F.lit(cap), F.lit(cap).cast("bigint")).otherwise(c)
 
 
+def varies(c: str | Column) -> Column:
+    """Aggregate: whether a column has two different values; false without any."""
+    c = col_of(c)
+    return F.coalesce(F.min(c) < F.max(c), F.lit(False))
+
+
 def safe_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both sides are non-null.
 
     Null, rather than an error or NaN, when fewer than two such rows exist or
-    either side has zero variance on them.  ``regr_*`` aggregates already
-    skip rows where either side is null.
+    either side is constant on them.  ``regr_*`` aggregates already skip rows
+    where either side is null.  Merged sums of a constant leave rounding noise,
+    so constants are told by their smallest and largest value.
     """
     x, y = col_of(x), col_of(y)
+    both = x.isNotNull() & y.isNotNull()
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
     return F.when(
-        (F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0),
+        varies(F.when(both, x)) & varies(F.when(both, y)) & (sxx > 0) & (syy > 0),
         sxy / F.sqrt(sxx * syy),
     )
 
 
-def r_squared(n: Column, sse: Column, sst: Column) -> Column:
+def r_squared(n: Column, sse: Column, sst: Column, truth_varies: Column) -> Column:
     """``1 - SSE/SST``; 1 for an exact fit of constant truth, else 0; null below two rows."""
     return (
         F.when(n < 2, F.lit(None).cast("double"))
-        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(~truth_varies | (sst == 0), F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )
 
@@ -68,8 +76,7 @@ def r_squared(n: Column, sse: Column, sst: Column) -> Column:
 def error_metrics(truth: str | Column, prediction: str | Column) -> dict[str, Column]:
     """Aggregates for RMSE, MAE and R² of one group.
 
-    ``SST`` comes from ``var_pop``, whose merge is numerically stable and is
-    exactly 0 for constant truth.
+    ``SST`` comes from ``var_pop``, whose merge is numerically stable.
     """
     y, p = col_of(truth).cast("double"), col_of(prediction).cast("double")
     e = p - y
@@ -80,5 +87,5 @@ def error_metrics(truth: str | Column, prediction: str | Column) -> dict[str, Co
         "n": n,
         "rmse": F.sqrt(F.avg(e * e)),
         "mae": F.avg(F.abs(e)),
-        "r2": r_squared(n, sse, sst),
+        "r2": r_squared(n, sse, sst, varies(y)),
     }

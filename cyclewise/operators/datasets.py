@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewise.functions.columns import cap_above_long
+from cyclewise.functions.columns import cap_above_long, varies
 from cyclewise.operators.cleaning import dedupe_truth, finite_readings
 from cyclewise.operators.features import last_cycle_rows, latest_snapshot, rolling_features
 from cyclewise.operators.labels import with_lifetime
@@ -49,14 +49,14 @@ def prepare_raw_sets(train: DataFrame, test: DataFrame, truth: DataFrame) -> Dat
 
 
 def standardization_stats(train_rows: DataFrame, features: list[str] = RAW_FEATURES) -> dict[str, tuple[float, float]]:
-    """Training mean and population std per feature; a zero std becomes 1.
+    """Training mean and population std per feature; the std of a constant is taken as 1.
 
     One aggregate row of two numbers per feature is fetched, like a fitted
     scaler; nothing row-sized reaches the driver.
     """
     aggs = []
     for f in features:
-        aggs += [F.avg(f).alias(f"{f}__mean"), F.stddev_pop(f).alias(f"{f}__sd")]
+        aggs += [F.avg(f).alias(f"{f}__mean"), F.when(varies(f), F.stddev_pop(f)).alias(f"{f}__sd")]
     row = train_rows.agg(*aggs).first()
     stats = {}
     for f in features:

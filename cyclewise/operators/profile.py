@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewise.functions.columns import safe_corr
+from cyclewise.functions.columns import safe_corr, varies
 from cyclewise.operators.cleaning import finite_readings
 from cyclewise.operators.labels import with_lifetime
 from cyclewise.schema import ACTIVE_SENSORS, HISTOGRAM_BINS, SENSORS
@@ -103,7 +103,7 @@ def _rank_by(df: DataFrame, value: str, ascending: bool = True) -> DataFrame:
 def sensor_variance(train: DataFrame, sensors: list[str] = SENSORS) -> DataFrame:
     """Sample variance of each sensor over distinct training cycles, ranked ascending."""
     clean = finite_readings(train.select("unit", "time", *sensors)).dropDuplicates(["unit", "time"])
-    wide = clean.agg(*[F.var_samp(s).alias(s) for s in sensors])
+    wide = clean.agg(*[F.when(varies(s) | (F.count(s) < 2), F.var_samp(s)).otherwise(0.0).alias(s) for s in sensors])
     return _rank_by(_long_form(wide, sensors, "variance"), "variance").select("sensor", "variance", "rank")
 
 

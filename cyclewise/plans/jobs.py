@@ -5,9 +5,9 @@ and writes its detail tables as Parquet below ``out_dir`` (by default a
 fresh folder under the cluster's ``spark.checkpoint.dir``).
 
 Fits are the expensive step and are shared: a fitted model is kept for the
-Spark application, keyed by the data folder, the model kind and its
-parameters, so the jobs and the fit queries over the same folder train each
-model once.
+Spark application, keyed by the content of the fleet tables, the model kind and
+its parameters.  Jobs and fit queries over the same rows train each model
+once, and changed rows in the same folder train a new one.
 """
 
 from __future__ import annotations
@@ -50,6 +50,14 @@ def _fleet(spark: SparkSession, data_dir: str):
     )
 
 
+def content_key(spark: SparkSession, data_dir: str) -> tuple:
+    """The application and a digest of every row of the fleet tables, whatever their order or files."""
+    digests = [
+        t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in _fleet(spark, data_dir)
+    ]
+    return (spark.sparkContext.applicationId, *map(tuple, digests))
+
+
 def _metrics(scored: DataFrame, group: list[str], truth: str = "rul") -> DataFrame:
     m = error_metrics(truth, "prediction")
     return scored.groupBy(*group).agg(
@@ -58,7 +66,7 @@ def _metrics(scored: DataFrame, group: list[str], truth: str = "rul") -> DataFra
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    df.write.parquet(f"{out_dir}/{name}")
 
 
 # ------------------------------------------------------------------ baseline forest
@@ -78,7 +86,7 @@ def fitted_forest(spark: SparkSession, data_dir: str, params: models.ForestParam
         train = models.complete_rows(scaled.filter(F.col("split") == "train"), RAW_FEATURES)
         return scaled, models.fit_forest(train, RAW_FEATURES, params=params)
 
-    return _shared_fit((spark.sparkContext.applicationId, data_dir, "forest", params), fit)
+    return _shared_fit((content_key(spark, data_dir), data_dir, "forest", params), fit)
 
 
 def fit_random_forest(
@@ -127,19 +135,18 @@ def fitted_booster(
     data_dir: str,
     cap: int | None,
     params: models.BoostingParams = models.BoostingParams(),
-    concurrent: int = 1,
 ):
     def fit():
         tr, te = _windowed_sets(spark, data_dir, cap)
-        return tr, te, models.fit_boosted(tr, WINDOW_FEATURES, params=params, concurrent=concurrent)
+        return tr, te, models.fit_boosted(tr, WINDOW_FEATURES, params=params)
 
-    return _shared_fit((spark.sparkContext.applicationId, data_dir, "booster", cap, params), fit)
+    return _shared_fit((content_key(spark, data_dir), data_dir, "booster", cap, params), fit)
 
 
 def _boosted_predictions(
-    spark: SparkSession, data_dir: str, cap: int | None, params=models.BoostingParams(), concurrent: int = 1
+    spark: SparkSession, data_dir: str, cap: int | None, params=models.BoostingParams()
 ):
-    tr, te, model = fitted_booster(spark, data_dir, cap, params, concurrent)
+    tr, te, model = fitted_booster(spark, data_dir, cap, params)
     scored = models.predict(model, te, WINDOW_FEATURES)
     if cap is not None:
         scored = scored.withColumn("prediction", cap_above("prediction", cap))
@@ -254,7 +261,7 @@ def boosted_depth_sweep(
 
     def one(depth: int):
         _, _, scored = _boosted_predictions(
-            spark, data_dir, cap, replace(params, max_depth=depth), concurrent=len(depths)
+            spark, data_dir, cap, replace(params, max_depth=depth)
         )
         return scored.select(F.lit(depth).cast("bigint").alias("max_depth"), "rul", "prediction")
 

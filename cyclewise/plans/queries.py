@@ -3,7 +3,9 @@
 ``data_dir`` holds ``<table>.parquet`` for the tables ``train_cycles``,
 ``test_cycles``, ``test_truth``, ``raw_lines``, ``unit_predictions``,
 ``sensor_catalog`` and ``tree_nodes``.  Every function reads the whole
-tables it needs and returns a lazy DataFrame.
+tables it needs.  Most return a lazy DataFrame.  Those that build a table, with
+``out_dir`` among their arguments, write it there as Parquet, by default in a new
+folder under ``spark.checkpoint.dir``, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from cyclewise.operators import (
     profile,
 )
 from cyclewise.schema import READINGS
+from cyclewise.session import run_folder
 from cyclewise.sources import raw_text, tables
 
 DEFAULT_FOLDER = "b000"
@@ -34,34 +37,49 @@ def _fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
+def _stored(spark: SparkSession, out_dir: str | None, **named: DataFrame) -> DataFrame:
+    """Write each table below ``out_dir`` under its name and return the first as written."""
+    out_dir = out_dir or run_folder(spark, next(iter(named)))
+    for name, df in named.items():
+        df.write.parquet(f"{out_dir}/{name}")
+    name, df = next(iter(named.items()))
+    return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+
 # ------------------------------------------------------------------ sources
 
 
-def read_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_text.parse_trajectory_lines(tables.raw_lines(spark, data_dir)).rows
+def read_trajectories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed readings; lines that are none go to the table ``quarantine``."""
+    parsed = raw_text.parse_trajectory_lines(tables.raw_lines(spark, data_dir))
+    return _stored(spark, out_dir, trajectories=parsed.rows, quarantine=parsed.quarantine)
 
 
-def read_rul_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_text.parse_truth_lines(tables.raw_lines(spark, data_dir)).rows
+def read_rul_truth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remaining life per test unit; lines that are no whole number go to the table ``quarantine``."""
+    parsed = raw_text.parse_truth_lines(tables.raw_lines(spark, data_dir))
+    return _stored(spark, out_dir, truth=parsed.rows, quarantine=parsed.quarantine)
 
 
 def load_dataset(
-    spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, subset: str = DEFAULT_SUBSET
+    spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, subset: str = DEFAULT_SUBSET, out_dir: str | None = None
 ) -> DataFrame:
-    return raw_text.load_dataset(tables.raw_lines(spark, data_dir), folder, subset).rows
+    """The three files of one folder and subset; bad lines go to the table ``quarantine``."""
+    parsed = raw_text.load_dataset(tables.raw_lines(spark, data_dir), folder, subset)
+    return _stored(spark, out_dir, dataset=parsed.rows, quarantine=parsed.quarantine)
 
 
 # ------------------------------------------------------------------ cleaning
 
 
-def dedupe_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     train, test, _ = _fleet(spark, data_dir)
-    return cleaning.dedupe_cycles(train, test)
+    return _stored(spark, out_dir, dedupe_cycles=cleaning.dedupe_cycles(train, test))
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     train, test, _ = _fleet(spark, data_dir)
-    return cleaning.quarantine_bad_readings(train, test)
+    return _stored(spark, out_dir, quarantine_bad_readings=cleaning.quarantine_bad_readings(train, test))
 
 
 def cycle_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +122,8 @@ def unit_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.unit_lifetimes(tables.train_cycles(spark, data_dir))
 
 
-def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.rolling_features(tables.train_cycles(spark, data_dir))
+def rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, out_dir, rolling_features=features.rolling_features(tables.train_cycles(spark, data_dir)))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
