@@ -330,6 +330,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     prints = written(fingerprints(docs, size, percent), "jaccard-sets")
     keys = prints.where("node is not null").select(F.explode("keys").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    # Written first, so that the shuffle of all keys is gone before their members travel.
+    shared = written(shared, "jaccard-shared")
     keys = written(keys.join(shared, "key").distinct(), "jaccard-keys")
 
     chosen = prints.join(keys.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -349,6 +351,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its component."""
-    first = jaccard_components(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its component.
+
+    Rows without a ``doc_id`` stay.  An id with several texts stays if one of them is the first of its component.
+    """
+    later = jaccard_components(docs, size, percent).groupBy("doc_id").agg(
+        F.min(F.col("doc_id") != F.col("component_id")).alias("later")
+    )
+    return docs.join(written(later.where("later").select("doc_id"), "jaccard-later"), "doc_id", "left_anti")

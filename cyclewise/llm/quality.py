@@ -121,3 +121,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2
     return with_counts(docs).withColumn("base_failed", F.expr(base)).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(verdict)
     )
+
+
+def accepted(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, base: str = SHORT_OR_REPEATED) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all columns as they were."""
+    judged = judge(docs.select("text", F.struct("*").alias("__row")), rules, sample_rows, base)
+    # Spark takes the condition for random, so it does not push it down, where it would compute all counts again.
+    return judged.withColumn("kept", F.col("kept") & (F.monotonically_increasing_id() >= 0)).where("kept").select("__row.*")

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from cyclewise.session import run_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    The shuffle files behind the table are freed as soon as it is written.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
