@@ -98,11 +98,10 @@ def _ragged(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (the set's id, null when empty) and the set's part ``keys``."""
+def fingerprints(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``node``, the id of the document's set (null when empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = _bands(percent)
         for batch in batches:
             sets = _sets(batch.column(1), size)
             yield pa.RecordBatch.from_arrays(
@@ -110,12 +109,26 @@ def fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                    _ragged([part_keys(s, percent, bands) if len(s) else s for s in sets]),
                 ],
-                ["doc_id", "n_shingles", "node", "keys"],
+                ["doc_id", "n_shingles", "node"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+
+
+def parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key`` and ``node`` for every part of every set that is not empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = _bands(percent)
+        for batch in batches:
+            sets = [s for s in _sets(batch.column(0), size) if len(s)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_node(s) for s in sets], pa.int64()), _ragged([part_keys(s, percent, bands) for s in sets])],
+                ["node", "keys"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return docs.select("text").mapInArrow(run, "node long, keys array<long>").select(F.explode("keys").alias("key"), "node")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -327,8 +340,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the document itself included.
     """
-    prints = written(fingerprints(docs, size, percent), "jaccard-sets")
-    keys = prints.where("node is not null").select(F.explode("keys").alias("key"), "node")
+    prints = written(fingerprints(docs, size), "jaccard-sets")
+    # Read off the texts twice: the keys of all sets would take more storage than the texts.
+    keys = parts(docs, size, percent)
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     # Written first, so that the shuffle of all keys is gone before their members travel.
     shared = written(shared, "jaccard-shared")
