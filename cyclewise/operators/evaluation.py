@@ -218,6 +218,23 @@ def latest_predictions_merge(predictions: DataFrame) -> DataFrame:
     )
 
 
+def merge_scorings(changes: DataFrame, path: str) -> DataFrame:
+    """Merge change rows into the scorings kept at ``path`` and return the current row per (run_id, unit).
+
+    Only rows that are not stored yet are appended.  So applying a batch again
+    writes nothing new, and a merge that stopped halfway is completed by
+    applying its batch once more, whatever part of it had been written.
+    One merge at a time may write to ``path``.
+    """
+    spark = changes.sparkSession
+    changes = changes.select("run_id", "unit", "subset", "prediction", "scored_at")
+    # Appending no rows creates the table, so that the first merge reads it like every other.
+    changes.limit(0).write.mode("append").parquet(path)
+    stored = spark.read.schema(changes.schema).parquet(path)
+    changes.subtract(stored).write.mode("append").parquet(path)
+    return latest_predictions_merge(spark.read.schema(changes.schema).parquet(path))
+
+
 def unit_error_trend(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     """Every non-null scoring of a unit in scored_at order, with its error and the change from the one before.
 

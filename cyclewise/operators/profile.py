@@ -314,9 +314,18 @@ def approx_unit_count(train: DataFrame, rsd: float = 0.01) -> DataFrame:
     return train.groupBy("subset").agg(F.approx_count_distinct("unit", rsd).cast("bigint").alias("n_units"))
 
 
+def fleet_size(train: DataFrame) -> DataFrame:
+    """One row with the numbers of rows as stored, of columns, and of distinct units."""
+    return train.agg(
+        F.count("*").alias("n_rows"), F.lit(len(train.columns)).cast("bigint").alias("n_columns"),
+        F.countDistinct("unit").alias("n_units"),
+    )
+
+
 def fleet_profile(train: DataFrame) -> dict[str, DataFrame]:
     """Every profile table of the training fleet, by name."""
     return {
+        "size": fleet_size(train),
         "lifetime_summary": lifetime_summary(train),
         "lifetime_summary_by_subset": lifetime_summary_by_subset(train),
         "sensor_variance": sensor_variance(train),

@@ -292,11 +292,12 @@ def fleet_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    life = read("lifetime_summary")
-    life_long = life.unpivot([], [c for c in life.columns], "metric", "value").select(
-        F.lit("lifetime_summary").alias("table"), F.lit("all").alias("item"), "metric",
-        F.col("value").cast("double").alias("value"),
-    )
+    def one_row(name: str) -> DataFrame:
+        row = read(name)
+        return row.unpivot([], row.columns, "metric", "value").select(
+            F.lit(name).alias("table"), F.lit("all").alias("item"), "metric", F.col("value").cast("double").alias("value")
+        )
+
     var = read("sensor_variance").select(
         F.lit("sensor_variance").alias("table"), F.col("sensor").alias("item"),
         F.lit("variance").alias("metric"), F.col("variance").alias("value"),
@@ -305,7 +306,7 @@ def fleet_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.lit("sensor_rul_correlation").alias("table"), F.col("sensor").alias("item"),
         F.lit("corr").alias("metric"), F.col("corr").alias("value"),
     )
-    return life_long.unionByName(var).unionByName(corr)
+    return one_row("size").unionByName(one_row("lifetime_summary")).unionByName(var).unionByName(corr)
 
 
 def score_test_fleet(

@@ -275,8 +275,10 @@ def prediction_drift_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_drift_by_subset(*_scored(spark, data_dir))
 
 
-def latest_predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.latest_predictions_merge(tables.unit_predictions(spark, data_dir))
+def latest_predictions_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current prediction per run and unit; with an earlier ``out_dir``, the scorings merge into those kept there."""
+    out_dir = out_dir or run_folder(spark, "latest_predictions_merge")
+    return evaluation.merge_scorings(tables.unit_predictions(spark, data_dir), f"{out_dir}/scorings")
 
 
 # ------------------------------------------------------------------ stored ensembles
