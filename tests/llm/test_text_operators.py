@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out rows, on small invented texts."""
 
+import json
 import os
 import random
 import re
@@ -219,6 +220,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[1].record == '{"arguments":{"query":"x"},"id":"a","name":"search","result":{"b":[2],"z":1}}'
 
 
+def test_every_message_keeps_its_whole_text(spark):
+    # Made-up chat turns and tool calls.
+    long = 'a "quoted" word, ' * 300 + 'and "$a'
+    texts = [
+        ("system", "be brief"), ("user", long), ("tool_call", json.dumps({"name": "search", "id": "b", "arguments": {"query": long}})),
+        ("tool", json.dumps({"tool_call_id": "b", "content": long})), ("assistant", None), ("tool", '{"tool_call_id": "x", "content": 1}'),
+        ("tool_call", "{broken"), ("tool", "broken}"), (None, "who?"),
+    ]
+    df = spark.createDataFrame([(1, k, role, text) for k, (role, text) in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    got = {r.turn: r for r in toolcalls.format_conversations(df, {"search": {"query": "string"}}).collect()}
+    assert [got[k].role for k in range(len(texts))] == [role for role, _ in texts]
+    for k in (0, 1, 4, 6, 7, 8):
+        assert json.loads(got[k].record) == {"content": texts[k][1], "role": texts[k][0]}
+    assert json.loads(got[2].record) == {"arguments": {"query": long}, "id": "b", "name": "search", "result": long}
+    assert json.loads(got[3].record) == json.loads(texts[3][1]) and got[2].result_turn == 3
+    assert {k: r.problem for k, r in got.items() if r.problem} == {5: "no call", 6: "not JSON", 7: "not JSON"}
+
+
 def test_operators_take_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
