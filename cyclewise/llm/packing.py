@@ -1,11 +1,13 @@
 """Mixture-controlled packing of documents into fixed-size token sequences.
 
-Each source is a queue with a target share of the tokens.  Every window of
-``size`` tokens credits each queue with its share, the queue with the most
-credit is served next, and a document is charged to its queue.  What a window
-leaves over or overdraws is carried to the next window.  Blocks of documents
-are packed in parallel: each starts with the credit and the token position
-that all blocks before it leave, so windows run on across blocks.
+Each source is a queue with a target share of the tokens.  A document is due
+when its source, served at its share, has got through the documents before it,
+and documents are packed in the order in which they are due.  So no source is
+ever further ahead or behind than about one document.  When a source has run
+out, the others go on in their own proportions; sources without a share come last.
+
+Blocks are stretches of that order, packed in parallel.  Each starts at the
+token position that all blocks before it leave, so windows run on across blocks.
 
 Documents are cut at window ends, so nothing is padded.  The tokens after the
 last full window go to shorter sequences whose lengths are powers of two.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.llm.tables import written
@@ -33,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens of a block, which one task packs at a time.
 BLOCK_TOKENS = 1 << 22
+#: Slices a block, in which the tokens of a source are summed up in parallel.
+SLICES = 16
 #: Runs of white space this long overflow the faster library's stack; the other one takes such texts.
 BLANK_RUN = 50_000
 #: How byte-level BPE splits a text before merging.
@@ -119,31 +123,27 @@ def sequence_end(position: int, total: int, size: int) -> tuple[int, int, int]:
 
 def pack_block(rows: pa.Table, plan: pa.Table, size: int) -> pa.Table:
     """Pieces of one block's documents, in packed order; ``plan`` has a row for each source in the block."""
-    rows = rows.sort_by([("source", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    rows = rows.sort_by([("source", "ascending"), ("place", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     queues = {source: k for k, source in enumerate(plan["source"].to_pylist())}
     source = np.array([queues[s] for s in rows["source"].to_pylist()])
-    order = np.argsort(source, kind="stable")
-    heads = np.searchsorted(source[order], np.arange(len(queues) + 1))
-    share, credit = (plan[c].to_numpy().astype(float) for c in ("share", "credit"))
     n, ids, width = rows["n"].to_numpy(), rows["ids"], rows["width"][0].as_py()
+    own, pace, last = (plan[c].to_numpy()[source] for c in ("own", "pace", "last"))
+    sums = np.cumsum(n)
+    heads = np.flatnonzero(np.diff(source, prepend=-1))
+    before = np.repeat((sums - n)[heads], np.diff(np.append(heads, len(n))))
+    # The middle of a document is what is due, so that long ones come neither early nor late.
+    order = np.lexsort((source, (own + sums - before - n / 2) / pace, last))
     position, total = plan["before"][0].as_py(), plan["total"][0].as_py()
-    next_, last = heads[:-1].copy(), heads[1:]
     out = []
     start, end, number = sequence_end(position, total, size)
-    credit = credit + share * (end - position)
-    for _ in range(len(order)):
-        queue = int(np.argmax(np.where(next_ < last, credit, -np.inf)))
-        row = int(order[next_[queue]])
-        next_[queue] += 1
+    for row in order.tolist():
         done, tokens = 0, ids[row].as_buffer()
         while done < n[row]:
             if position == end:
                 start, end, number = sequence_end(position, total, size)
-                credit += share * (end - start)
             length = int(min(n[row] - done, end - position))
             piece = np.frombuffer(tokens, f"<u{width}", length, done * width).astype("<u4").tobytes()
             out.append((row, done, length, piece, number, position - start))
-            credit[queue] -= length
             done, position = done + length, position + length
     row, done, length, piece, number, offset = zip(*out)
     taken = rows.take(pa.array(row))
@@ -156,6 +156,43 @@ def pack_block(rows: pa.Table, plan: pa.Table, size: int) -> pa.Table:
     )
 
 
+def _due(slices: DataFrame, total: int, shares: dict[str, float]) -> Column:
+    """Token position of the whole stream at which a source has got through ``own`` tokens at its ``pace``."""
+    sizes = slices.where(F.col("source").isin(list(shares))).groupBy("source").agg(F.sum("tokens")).collect()
+    at_share = sum(tokens for _, tokens in sizes)
+    rest = at_share + F.col("own") / F.col("pace") * (total - at_share)
+    if not sizes:
+        return rest
+    served = F.aggregate(
+        F.array(*[F.array(F.lit(float(tokens)), F.lit(float(shares[source]))) for source, tokens in sizes]), F.lit(0.0),
+        lambda so_far, queue: so_far + F.least(queue[0], queue[1] * F.col("own") / F.col("pace")),
+    )
+    return F.when(F.col("last"), rest).otherwise(served)
+
+
+def _blocks(tokens: DataFrame, total: int, blocks: int, shares: dict[str, float]) -> DataFrame:
+    """Where each block begins in each slice of each source: ``first`` place, tokens of the source before it, and ``tokens``."""
+    places = tokens.groupBy("source", "stretch", "slice", "place").agg(F.sum("n").alias("n"))
+    slices = written(places.groupBy("source", "slice").agg(F.sum("n").alias("tokens")), "packing-slices")
+    up_to_here = (Window.unboundedPreceding, -1)
+    by_source, by_place = Window.partitionBy("source"), Window.partitionBy("source", "slice").orderBy("place")
+    share = F.lit(None).cast("double")
+    if shares:
+        share = F.create_map(*[F.lit(x) for k, v in shares.items() for x in (k, float(v))])[F.col("source")]
+    starts = slices.select(
+        F.col("source").alias("of"), F.col("slice").alias("in"), share.isNull().alias("last"),
+        F.coalesce(share, F.sum("tokens").over(by_source).cast("double")).alias("pace"),
+        F.coalesce(F.sum("tokens").over(by_source.orderBy("slice").rowsBetween(*up_to_here)), F.lit(0)).alias("start"),
+    )
+    own = F.col("start") + F.coalesce(F.sum("n").over(by_place.rowsBetween(*up_to_here)), F.lit(0))
+    placed = places.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("in"))).withColumn("own", own)
+    block = F.least(F.floor(_due(slices, total, shares) / BLOCK_TOKENS), F.lit(blocks - 1)).cast("long")
+    return placed.withColumn("block", block).groupBy("source", "stretch", "block").agg(
+        F.min("place").alias("first"), F.min("own").alias("own"), F.sum("n").alias("tokens"),
+        F.first("pace").alias("pace"), F.first("last").alias("last"),
+    )
+
+
 def pack(
     docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, shares: dict[str, float] | None = None
 ) -> DataFrame:
@@ -170,25 +207,22 @@ def pack(
     tokens = written(tokenize(docs, tokenizer_file, end_id), "packing-tokens")
     total = tokens.agg(F.sum("n")).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_TOKENS))
-    # Repeated rows of a doc_id share a block; all else spreads evenly, whatever its source.
-    tokens = tokens.withColumn("block", F.expr(f"pmod(xxhash64(doc_id), {blocks})"))
-    counts = tokens.groupBy("block", "source").agg(F.sum("n").alias("tokens"))
-    up_to_here = (Window.unboundedPreceding, -1)
-    before = counts.groupBy("block").agg(F.sum("tokens").alias("all")).select(
-        "block", F.coalesce(F.sum("all").over(Window.orderBy("block").rowsBetween(*up_to_here)), F.lit(0)).alias("before")
+    # A source's documents follow each other by hash, copies of a doc_id side by side.
+    width = (1 << 62) // (blocks * SLICES) + 1
+    tokens = tokens.withColumn("place", F.expr("shiftrightunsigned(xxhash64(doc_id), 2)"))
+    tokens = tokens.withColumn("slice", F.expr(f"place div {width}")).withColumn("stretch", F.expr(f"slice div {SLICES}"))
+    found = written(_blocks(tokens, total, blocks, {k: v for k, v in (shares or {}).items() if v > 0}), "packing-blocks")
+    counts = found.groupBy("block", "source").agg(
+        F.min("own").alias("own"), F.sum("tokens").alias("tokens"), F.first("pace").alias("pace"), F.first("last").alias("last")
     )
-    by_source = Window.partitionBy("source")
-    own = F.coalesce(F.sum("tokens").over(by_source.orderBy("block").rowsBetween(*up_to_here)), F.lit(0))
-    natural = F.sum("tokens").over(by_source) / F.lit(float(max(total, 1)))
-    share = natural
-    if shares:
-        scale = sum(shares.values())
-        share = F.coalesce(F.create_map(*[F.lit(v) for k, x in shares.items() for v in (k, x / scale)])[F.col("source")], F.lit(0.0))
-    plan = counts.select("block", "source", share.alias("share"), own.alias("own")).join(before, "block").select(
-        "block", "source", "share", "before", (F.col("share") * F.col("before") - F.col("own")).alias("credit"),
-        F.lit(total).cast("long").alias("total"),
+    before = F.sum("all").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    before = counts.groupBy("block").agg(F.sum("tokens").alias("all")).select("block", F.coalesce(before, F.lit(0)).alias("before"))
+    plan = written(counts.drop("tokens").join(before, "block").withColumn("total", F.lit(total).cast("long")), "packing-plan")
+    begun = found.groupBy(F.col("source").alias("of"), F.col("stretch").alias("in")).agg(F.collect_list(F.struct("first", "block")).alias("begun"))
+    tokens = tokens.join(begun, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("in"))).select(
+        "doc_id", "source", "n", "width", "ids", "place",
+        F.array_max(F.filter("begun", lambda b: b["first"] <= F.col("place")))["block"].alias("block"),
     )
-    plan = written(plan, "packing-plan")
     return tokens.groupBy("block").cogroup(plan.groupBy("block")).applyInArrow(
         lambda rows, queues: pack_block(rows, queues, size), PIECES
     )

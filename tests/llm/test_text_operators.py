@@ -114,6 +114,29 @@ def test_windows_keep_the_target_proportions(spark):
         assert abs(tokens[window, "small"] / 4096 - 0.25) < 0.03
 
 
+@pytest.mark.parametrize("shares", [None, {"big": 1.0, "small": 1.0}])
+def test_late_blocks_keep_the_target_proportions(spark, monkeypatch, shares):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 1 << 13)
+    rng = random.Random(5)
+    rows = [(k, "word " * rng.randint(5, 120), ("big", "big", "small", None)[k % 4], "") for k in range(4000)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens, of_source = Counter(), Counter()
+    for r in packing.pack(spark.createDataFrame(rows, SCHEMA), path, size=1024, shares=shares).collect():
+        tokens[r.sequence_id // 4, r.source] += r.length
+        of_source[r.source] += r.length
+    total, small = sum(of_source.values()), of_source["small"]
+    assert total > 25 * packing.BLOCK_TOKENS
+    for window in range(total // 4096):
+        got = [tokens[window, s] / 4096 for s in ("big", "small", None)]
+        want = [of_source[s] / total for s in ("big", "small", None)]
+        if shares:  # the small source runs out first, and the one without a share comes last
+            ends = [2 * small, small + of_source["big"]]
+            if any(abs(4096 * window + 2048 - end) < 4096 for end in ends):
+                continue
+            want = [0.5, 0.5, 0] if 4096 * window < ends[0] else [1, 0, 0] if 4096 * window < ends[1] else [0, 0, 1]
+        assert max(abs(g - w) for g, w in zip(got, want)) < 0.06, window
+
+
 def luhn(number):
     digits = [int(x) for x in number if x.isdigit()][::-1]
     return sum(x if k % 2 == 0 else (2 * x - 9 if x > 4 else 2 * x) for k, x in enumerate(digits)) % 10 == 0
