@@ -28,13 +28,21 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w-])(?:18|19|20|21)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
     "credential": r"(?<!\w)(?:AKIA[0-9A-Z]{16}(?!\w)|(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[\w+/.-]{8,}\"?)",
 }
+#: A card number may have other numbers beside it, so the whole run of numbers is searched; other kinds end the run.
+OTHER = "|".join(PATTERNS[name] for name in ("phone", "social", "date"))
+GROUP = rf"(?!{OTHER})\d++(?!\w|-(?!\d))"
+PATTERNS["card"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -]{GROUP})*+"
 ANY = "|".join(PATTERNS.values())
+CARD = r"^\d(?:[ -]?\d){12,18}$"
+#: How the digits of a card are grouped when other numbers stand beside it.
+GROUPED = (r"\d{13,19}", *("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in (
+    (4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13),
+)))
 
 
 def _digits(text: Column) -> Column:
@@ -56,6 +64,38 @@ def _luhn_sum(digits: Column, doubled_from_right: int) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, x: total + x)
 
 
+def _is_card(text: Column) -> Column:
+    return text.rlike(CARD) & (_luhn_sum(_digits(text), 1) % 10 == 0)
+
+
+def _cards(run: Column) -> Column:
+    """A run of numbers, cut into the valid cards in it and what lies before, between and after them."""
+
+    def first_card(near: Column) -> Column:
+        tries = F.array(*[F.regexp_extract(near, rf"^{shape}(?!\d)", 0) for shape in GROUPED])
+        return F.get(F.filter(tries, _is_card), F.lit(0))
+
+    def step(state: Column, number: Column) -> Column:
+        at, after = state["at"], state["at"] + F.length(number["own"])
+        card = F.when(at >= state["next"], first_card(number["near"]))
+        return F.transform(F.array(card), lambda c: F.struct(
+            F.when(c.isNull(), state["cut"]).otherwise(
+                F.concat(state["cut"], F.array(F.substr(run, state["next"], at - state["next"]), c))
+            ).alias("cut"),
+            F.when(c.isNull(), state["next"]).otherwise(at + F.length(c)).alias("next"), after.alias("at"),
+        ))[0]
+
+    # Each number with what follows it, up to the longest card, read off in one pass.
+    own = F.regexp_extract_all(run, F.lit(r"\d++[ -]?"), F.lit(0))
+    near = F.regexp_extract_all(run, F.lit(r"(?=(.{1,40}))\d++[ -]?"), F.lit(1))
+    found = F.aggregate(
+        F.zip_with(own, near, lambda a, b: F.struct(a.alias("own"), b.alias("near"))),
+        F.struct(F.array().cast("array<string>").alias("cut"), F.lit(1).alias("next"), F.lit(1).alias("at")), step,
+        lambda state: F.concat(state["cut"], F.array(F.substr(run, state["next"], F.length(run)))),
+    )
+    return F.when(_is_card(run), F.array(run)).otherwise(found)
+
+
 def _parsed(raw: Column) -> Column:
     """A match with its ``kind``, and the number to permute as ``left`` and ``right`` below ``a`` and ``b``."""
     digits = _digits(raw)
@@ -85,7 +125,7 @@ def _parsed(raw: Column) -> Column:
             parts("address", octets[0].cast("int") * 256 + octets[1].cast("int"), octets[2].cast("int") * 256 + octets[3].cast("int"), 1 << 16, 1 << 16),
         )
         .when(
-            kind("card") & (_luhn_sum(digits, 1) % 10 == 0),
+            _is_card(raw),
             parts("card", F.substr(digits, F.lit(1), F.lit(6)), F.substr(digits, F.lit(7), body - 6), 10**6, F.rpad(F.lit("1"), body - 5, "0")),
         )
         .otherwise(parts("other", nothing, nothing, 1, 1))
@@ -146,15 +186,19 @@ def _rendered(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the number of replacements as ``n_replaced``."""
     df = docs.withColumn("__found", F.when(F.col("text").rlike(ANY), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
-    df = df.withColumn("__values", F.transform("__found", _parsed))
+    # Only runs of numbers consist of so many digits, spaces and hyphens.
+    df = df.withColumn("__parts", F.transform("__found", lambda m: F.when(m.rlike(r"^\d[\d -]{12,}$"), _cards(m)).otherwise(F.array(m))))
+    df = df.withColumn("__values", F.transform(F.flatten("__parts"), _parsed))
     for turn in range(ROUNDS):
         df = df.withColumn("__values", F.transform("__values", _round(key, turn)))
     df = df.withColumn("__new", F.transform("__values", lambda v: _rendered(v, key)))
-    between = F.split("text", ANY)
+    between = F.flatten(F.zip_with(
+        F.split("text", ANY), "__parts", lambda a, parts: F.concat(F.array(a), F.array_repeat(F.lit(""), F.coalesce(F.size(parts), F.lit(1)) - 1))
+    ))
     text = F.array_join(F.flatten(F.zip_with(between, "__new", lambda a, b: F.array(a, b))), "")
     return df.withColumns(
         {
             "text": F.when(F.col("__found").isNotNull(), text).otherwise(F.col("text")),
             "n_replaced": F.coalesce(F.size(F.filter("__values", lambda v: v["kind"] != "other")), F.lit(0)).cast("long"),
         }
-    ).drop("__found", "__values", "__new")
+    ).drop("__found", "__parts", "__values", "__new")

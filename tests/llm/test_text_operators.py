@@ -160,6 +160,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "ann.lee" not in got[6] and got[6].endswith("@mail3.example.com")
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # All card numbers here are made up for the test.
+    texts = [
+        "{4111 1111 1111 1111} 12/27", "{4111 1111 1111 1111} 123", "7 {4111111111111111}", "2024 {4111 1111 1111 1111}, 5",
+        "12 345 {4111-1111-1111-1111} 99 {4201974295263078} 1", "{2024-02-29} {4111 1111 1111 1111} {2024-03-01}", "1 2 3 " * 20_000 + "end",
+    ]
+    df = spark.createDataFrame([(k, re.sub("[{}]", "", t), None, None) for k, t in enumerate(texts)], SCHEMA)
+    for r in personal.pseudonymize(df, "key").collect():
+        secrets = re.findall("{(.*?)}", texts[r.doc_id])
+        plain = [re.escape(x) for x in re.split("{.*?}", texts[r.doc_id])]
+        new = re.fullmatch(plain[0] + "".join(f"(.{{{len(a)}}}){b}" for a, b in zip(secrets, plain[1:])), r.text).groups()
+        assert r.n_replaced == len(secrets) and all(a != b and len(a) == len(b) for a, b in zip(new, secrets))
+        assert all(luhn(x) for x in new if len(x) > 10)
+
+
 def test_pseudonyms_never_merge_values(spark):
     numbers = spark.range(0, 20_000).select("id", F.format_string("555-%03d-%04d", F.col("id") % 2, F.floor(F.col("id") / 2)).alias("text"))
     changed = personal.pseudonymize(numbers, "key")
