@@ -6,12 +6,14 @@ Jaccard similarity of ``percent`` / 100 or more.
 1. Every set is cut by hash range into more parts than two linked sets can
    differ in, so linked sets share at least one whole part.  The parts are
    the join keys; they only say who may meet.
-2. Dense groups of near copies are thinned first: per key, members are
-   compared with one leader, and what links is merged into one component.
-3. Where a key still holds several components, a signature tree joins its
-   members: nodes hold OR-combined shingle bitmaps and size ranges, and a dual
-   traversal drops node pairs whose largest possible overlap is too small.
-4. Surviving pairs are compared on their whole sets.
+2. Signature trees join the members of a key: nodes hold OR-combined shingle
+   bitmaps and size ranges, and a dual traversal drops node pairs whose largest
+   possible overlap is too small.
+3. Surviving pairs are compared on their whole sets.
+
+Keys with more than ``DENSE`` members are thinned before the trees: members
+are compared with one leader, and what links is merged into one component,
+inside which the trees compare nothing.
 
 Equal sets are one node throughout, so exact copies cost nothing.
 
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.llm import words
-from cyclewise.llm.tables import connected_components, written
+from cyclewise.llm.tables import connected_components, discard, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,6 +45,10 @@ BITMAP_WORDS = 32
 FANOUT = 8
 #: Members of a key that one task joins with one another or with another block.
 BLOCK = 4096
+#: Members of a key from which on leaders thin them out before the tree join.
+DENSE = 3
+#: Ranges of part keys that are joined one after another; each shuffles its share of all keys.
+KEY_RANGES = 2
 #: Document ids that may be broadcast (about 16 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -116,17 +123,16 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
 
 
-def parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` for every part of every set that is not empty."""
+def parts(docs: DataFrame, size: int, percent: int, part: int = 0, of: int = 1) -> DataFrame:
+    """``key`` and ``node`` for every part of every set that is not empty, in one of ``of`` ranges of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _bands(percent)
         for batch in batches:
             sets = [s for s in _sets(batch.column(0), size) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()), _ragged([part_keys(s, percent, bands) for s in sets])],
-                ["node", "keys"],
-            )
+            keys = [part_keys(s, percent, bands) for s in sets]
+            keys = [k[k % np.uint64(of) == np.uint64(part)] for k in keys]
+            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _ragged(keys)], ["node", "keys"])
 
     return docs.select("text").mapInArrow(run, "node long, keys array<long>").select(F.explode("keys").alias("key"), "node")
 
@@ -304,35 +310,55 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b").mapInArrow(similar, "a long, b long")
 
 
-def _components(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` of all nodes with a link, from ``keys (key, node)`` shared by several nodes."""
-    links = labels = None
-    turn = 0
-    while True:
-        members = keys.withColumn("label", F.col("node"))
-        if labels is not None:
-            members = keys.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
+def _labelled(keys: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``keys`` with the component of each node as ``label``; a node without links is its own."""
+    if labels is None:
+        return keys.withColumn("label", F.col("node"))
+    return keys.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
+
+
+def _leader_links(keys: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
+    """Tables of links between the members of a key and one leader each, in up to eight turns."""
+    links: list[DataFrame] = []
+    labels = None
+    for turn in range(8):
+        members = _labelled(keys, labels)
         leader = members.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
             F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")).alias("leader"),
         ).where("low < high")
-        open_ = written(
-            members.join(leader, "key").select("key", "node", "label", F.col("leader.node").alias("to"), F.col("leader.label").alias("to_label")),
+        apart = written(
+            members.join(leader, "key").where("label <> leader.label").select("node", F.col("leader.node").alias("to")).distinct(),
             "jaccard-open",
         )
-        pairs = open_.where("label <> to_label").select(F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).distinct()
-        found = written(_verified(pairs, sets, percent), "jaccard-links")
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
-        turn += 1
+        pairs = apart.select(F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).distinct()
+        links.append(written(_verified(pairs, sets, percent), "jaccard-links"))
+        nodes = apart.select("node").distinct().count()
+        discard(apart)
         # Leaders go on while they still join a good share of what is apart.
-        if found.count() * 10 < open_.where("label <> to_label").select("node").distinct().count() or turn == 8:
+        if links[-1].count() * 10 <= nodes:
             break
-    members = open_.select("key", "node").join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
+        labels = connected_components(reduce(DataFrame.unionByName, links))
+    return links
+
+
+def _components(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of all nodes with a link, from ``keys (key, node)`` shared by several nodes."""
+    dense = written(keys.groupBy("key").count().where(F.col("count") > DENSE).select("key"), "jaccard-dense")
+    links = _leader_links(keys.join(dense, "key"), sets, percent)
+    members = _labelled(keys, connected_components(reduce(DataFrame.unionByName, links)))
     apart = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
     rest = members.join(apart, "key").join(sets.select("node", "n", "bits"), "node")
-    found = written(_verified(_tree_pairs(rest, percent), sets, percent), "jaccard-links")
-    return labels if found.isEmpty() else connected_components(links.unionByName(found))
+    pairs = written(_tree_pairs(rest, percent), "jaccard-pairs")
+    links.append(written(_verified(pairs, sets, percent), "jaccard-links"))
+    found = written(connected_components(reduce(DataFrame.unionByName, links)), "jaccard-components")
+    discard(dense, pairs, *links)
+    return found
+
+
+def _listed(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for a broadcast join if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -341,20 +367,24 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the smallest ``doc_id`` that links reach, the document itself included.
     """
     prints = written(fingerprints(docs, size), "jaccard-sets")
-    # Read off the texts twice: the keys of all sets would take more storage than the texts.
-    keys = parts(docs, size, percent)
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    # Written first, so that the shuffle of all keys is gone before their members travel.
-    shared = written(shared, "jaccard-shared")
-    keys = written(keys.join(shared, "key").distinct(), "jaccard-keys")
+    ranges = []
+    for k in range(KEY_RANGES):
+        # Read off the texts twice: the keys of all sets would take more storage than the texts.
+        keys = parts(docs, size, percent, k, KEY_RANGES)
+        shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+        # Written first, so that the shuffle of all keys is gone before their members travel.
+        shared = written(shared, "jaccard-shared")
+        ranges.append(written(keys.join(shared, "key").distinct(), "jaccard-keys"))
+        discard(shared)
+    keys = reduce(DataFrame.unionByName, ranges)
 
     chosen = prints.join(keys.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = written(chosen.select("doc_id"), "jaccard-chosen")
-    if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    sets = written(shingle_sets(docs.join(chosen, "doc_id", "left_semi"), size).dropDuplicates(["node"]), "jaccard-shingles")
+    sets = shingle_sets(docs.join(_listed(chosen), "doc_id", "left_semi"), size).dropDuplicates(["node"])
+    sets = written(sets, "jaccard-shingles")
 
     found = _components(keys, sets, percent)
+    discard(chosen, sets, *ranges)
     named = prints.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -372,4 +402,4 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     later = jaccard_components(docs, size, percent).groupBy("doc_id").agg(
         F.min(F.col("doc_id") != F.col("component_id")).alias("later")
     )
-    return docs.join(written(later.where("later").select("doc_id"), "jaccard-later"), "doc_id", "left_anti")
+    return docs.join(_listed(written(later.where("later").select("doc_id"), "jaccard-later")), "doc_id", "left_anti")
