@@ -47,8 +47,6 @@ FANOUT = 8
 BLOCK = 4096
 #: Members of a key from which on leaders thin them out before the tree join.
 DENSE = 3
-#: Ranges of part keys that are joined one after another; each shuffles its share of all keys.
-KEY_RANGES = 2
 #: Document ids that may be broadcast (about 16 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -368,9 +366,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     """
     prints = written(fingerprints(docs, size), "jaccard-sets")
     ranges = []
-    for k in range(KEY_RANGES):
+    # Sets have 4.5 * (100 - percent) / (100 + percent) keys a shingle.  A range shuffles a quarter key a shingle.
+    number = max(1, -(-18 * (100 - percent) // (100 + percent)))
+    for k in range(number):
         # Read off the texts twice: the keys of all sets would take more storage than the texts.
-        keys = parts(docs, size, percent, k, KEY_RANGES)
+        keys = parts(docs, size, percent, k, number)
         shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
         # Written first, so that the shuffle of all keys is gone before their members travel.
         shared = written(shared, "jaccard-shared")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.llm import jaccard, lines, neighbours, packing, personal, pieces, quality, toxicity, urls
+from cyclewise.llm import alignment, bpe, jaccard, lines, neighbours, packing, periods, personal, pieces, quality, toxicity, urls
 
 URL_RULES = (
     urls.Rule("allow", "org/"),
@@ -85,3 +85,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: how many, the one with most repetitions, and digests of all and of the text without them."""
+    most = F.expr("aggregate(slice(runs, 2, size(runs)), get(runs, 0), (a, b) -> if(b.length * a.period > a.length * b.period, b, a))")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periods.collapse_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how well its links are supported by the others."""
+    found = alignment.align(_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_support(found.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    coded = bpe.encode_and_decode(_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return coded.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,7 +1,7 @@
 """Word hashes of whole Arrow batches of text, without a Python loop over words.
 
 A word is a run of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``.
-``A-Z`` count as ``a-z``.  Equal words get equal 64-bit hashes wherever they
+``A-Z`` count as ``a-z`` unless ``CASED`` byte values are asked for.  Equal words get equal 64-bit hashes wherever they
 stand: a word's hash is a polynomial over random byte values, read off one
 running sum and shifted back to the word's own start.
 """
@@ -9,6 +9,7 @@ running sum and shifted back to the word's own start.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,20 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
+#: UTF-8 bytes of text that a task works on at a time.
+SLICE = 1 << 21
+
+
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    cased = values.copy()
     values[65:91] = values[97:123]
     inside = np.ones(256, dtype=bool)
     inside[list(WHITE_SPACE)] = False
-    return values, inside
+    return values, cased, inside
 
 
-VALUES, INSIDE = _tables()
+VALUES, CASED, INSIDE = _tables()
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -63,11 +69,24 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of rows with at most ``SLICE`` bytes of text in ``column``; a longer text stands alone."""
+    for batch in batches:
+        ends = text_bytes(batch.column(column))[1][1:]
+        row = 0
+        while row < len(batch):
+            begun = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, begun + SLICE, side="right")))
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 class Words:
     """All words of a batch: byte ``starts`` and ``ends``, ``hashes``, and ``bounds`` of each text's words."""
 
-    def __init__(self, column: pa.Array, inside: np.ndarray = INSIDE):
-        """``inside`` says for each byte value whether it belongs to words."""
+    def __init__(self, column: pa.Array, inside: np.ndarray = INSIDE, values: np.ndarray = VALUES):
+        """``inside`` says for each byte value whether it belongs to words; ``values`` tells the bytes apart."""
+        self.values = values
         data, at = text_bytes(column)
         inside = inside[data]
         first, last = inside.copy(), inside.copy()
@@ -90,7 +109,7 @@ class Words:
         for a, b in zip(cuts[:-1], cuts[1:]):
             low, high = starts[a], ends[b - 1]
             sums = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(VALUES[self.data[low:high]] * powers(BASE, high - low), out=sums[1:])
+            np.cumsum(self.values[self.data[low:high]] * powers(BASE, high - low), out=sums[1:])
             out[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * powers(INVERSE, high - low)[starts[a:b] - low]
         return mixed(out)
 
