@@ -64,17 +64,17 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     )
 
 
-def r_squared(n: Column, sse: Column, sst: Column, truth_varies: Column) -> Column:
-    """``1 - SSE/SST``; 1 for an exact fit of constant truth, else 0; null below two rows."""
+def r_squared(n: Column, sse: Column, sst: Column, truth_varies: Column, least: int = 2) -> Column:
+    """``1 - SSE/SST``; 1 for an exact fit of constant truth, else 0; null below ``least`` rows."""
     return (
-        F.when(n < 2, F.lit(None).cast("double"))
+        F.when(n < least, F.lit(None).cast("double"))
         .when(~truth_varies | (sst == 0), F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )
 
 
-def error_metrics(truth: str | Column, prediction: str | Column) -> dict[str, Column]:
-    """Aggregates for RMSE, MAE and R² of one group.
+def error_metrics(truth: str | Column, prediction: str | Column, least: int = 2) -> dict[str, Column]:
+    """Aggregates for RMSE, MAE and R² of one group; R² is null below ``least`` rows.
 
     ``SST`` comes from ``var_pop``, whose merge is numerically stable.
     """
@@ -87,5 +87,5 @@ def error_metrics(truth: str | Column, prediction: str | Column) -> dict[str, Co
         "n": n,
         "rmse": F.sqrt(F.avg(e * e)),
         "mae": F.avg(F.abs(e)),
-        "r2": r_squared(n, sse, sst, varies(y)),
+        "r2": r_squared(n, sse, sst, varies(y), least),
     }

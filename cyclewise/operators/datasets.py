@@ -10,7 +10,7 @@ Test units keep their keys on the row, and matching with truth is a join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions.columns import cap_above_long, varies
@@ -82,6 +82,18 @@ def standardize(train: DataFrame, test: DataFrame, truth: DataFrame) -> DataFram
     return apply_standardization(sets, stats)
 
 
+def unit_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """``unit`` and ``fold``: the units dealt out evenly, in an order that their ids alone decide.
+
+    Units are numbered within 4,096 hash ranges, on top of the counts of the ranges before.
+    """
+    units = rows.select("unit").distinct().withColumn("h", F.xxhash64("unit")).withColumn("part", F.shiftrightunsigned("h", 52))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = units.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("part").orderBy("h", "unit"))
+    return units.withColumn("number", number).join(starts, "part").select("unit", ((F.col("start") + F.col("number")) % folds).alias("fold"))
+
+
 def prepare_windowed_train(train: DataFrame, window: int = WINDOW) -> DataFrame:
     """Training rows whose 31 windowed features are all non-null, with linear ``rul``."""
     rows = rolling_features(train, window)

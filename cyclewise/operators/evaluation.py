@@ -9,7 +9,9 @@ per run or per unit of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions.columns import cap_above, error_metrics
@@ -22,6 +24,7 @@ R2_GOAL = 0.60
 PREVIOUS_RMSE = 27.87
 BAND_WIDTH = 25
 ALERT_THRESHOLD = 30.0
+ALERT_THRESHOLDS = tuple(range(10, 121, 10))
 
 
 def current_predictions(predictions: DataFrame) -> DataFrame:
@@ -81,6 +84,38 @@ def regression_metrics(predictions: DataFrame, truth: DataFrame, cap: float | No
     return metrics_of(s, ["run_id"]).withColumn("cap", F.lit(cap).cast("double"))
 
 
+def alert_accuracy(predictions: DataFrame, truth: DataFrame, thresholds: tuple[int, ...] = ALERT_THRESHOLDS) -> DataFrame:
+    """Per run and threshold: engines due, alerts, and which of them meet.
+
+    An engine is due, or alerted, from the first threshold on that is not below
+    its remaining life, or its prediction.  So each engine is counted where it
+    starts, and running sums over the thresholds of a run give the rest.
+    """
+    grid = F.array(*[F.lit(t).cast("long") for t in thresholds])
+
+    def first(value: str) -> Column:
+        return F.array_min(F.filter(grid, lambda t: F.col(value) <= t))
+
+    starts = scored_units(predictions, truth).select("run_id", first("rul").alias("due"), first("prediction").alias("alert"))
+    caught = F.when(F.col("due").isNotNull() & F.col("alert").isNotNull(), F.greatest("due", "alert"))
+    counts = starts.withColumn("caught", caught).groupBy("run_id").agg(
+        *[F.count_if(F.col(c) == t).alias(f"{c}_{t}") for c in ("due", "alert", "caught") for t in thresholds]
+    )
+    rows = [
+        F.struct(F.lit(t).cast("long").alias("threshold"), *[
+            reduce(Column.__add__, [F.col(f"{c}_{u}") for u in thresholds if u <= t]).alias(name)
+            for c, name in (("due", "n_due"), ("alert", "n_alerts"), ("caught", "n_caught"))
+        ])
+        for t in thresholds
+    ]
+    return counts.select("run_id", F.explode(F.array(*rows)).alias("r")).select("run_id", "r.*").select(
+        "run_id", "threshold", "n_due", "n_alerts", "n_caught",
+        (F.col("n_due") - F.col("n_caught")).alias("n_missed"), (F.col("n_alerts") - F.col("n_caught")).alias("n_needless"),
+        F.when(F.col("n_alerts") > 0, F.col("n_caught") / F.col("n_alerts")).alias("precision"),
+        F.when(F.col("n_due") > 0, F.col("n_caught") / F.col("n_due")).alias("recall"),
+    )
+
+
 def metric_goals(
     predictions: DataFrame, truth: DataFrame, rmse_goal: float = RMSE_GOAL, r2_goal: float = R2_GOAL
 ) -> DataFrame:
@@ -308,6 +343,18 @@ SELECT run_id, unit, subset, rul, prediction, prediction - rul AS error, abs(pre
 
 REGRESSION_METRICS_SQL = f"WITH {_CURRENT} SELECT *, NULL::DOUBLE AS cap FROM ({_metrics_sql('s')})"
 
+ALERT_ACCURACY_SQL = f"""
+WITH {_CURRENT}, c AS (
+  SELECT run_id, threshold::BIGINT AS threshold, count(*) FILTER (rul <= threshold) AS n_due,
+         count(*) FILTER (prediction <= threshold) AS n_alerts,
+         count(*) FILTER (rul <= threshold AND prediction <= threshold) AS n_caught
+  FROM s, unnest({list(ALERT_THRESHOLDS)}) AS t(threshold) GROUP BY run_id, threshold
+)
+SELECT *, n_due - n_caught AS n_missed, n_alerts - n_caught AS n_needless,
+       CASE WHEN n_alerts > 0 THEN n_caught / n_alerts END AS precision, CASE WHEN n_due > 0 THEN n_caught / n_due END AS recall
+FROM c
+"""
+
 METRIC_GOALS_SQL = f"""
 WITH {_CURRENT}, m AS ({_metrics_sql('s')})
 SELECT run_id, rmse, r2, {RMSE_GOAL} AS rmse_goal, {R2_GOAL} AS r2_goal, rmse < {RMSE_GOAL} AS rmse_goal_met,

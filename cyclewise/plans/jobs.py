@@ -13,18 +13,20 @@ once, and changed rows in the same folder train a new one.
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.functions.columns import cap_above, error_metrics
-from cyclewise.operators import datasets, ensemble, evaluation, features, models, profile
+from cyclewise.functions.columns import cap_above, cap_above_long, error_metrics
+from cyclewise.operators import boosting, datasets, ensemble, evaluation, features, model_store, models, profile
 from cyclewise.operators.attribution import importance
 from cyclewise.operators.cleaning import dedupe_truth
-from cyclewise.schema import RAW_FEATURES, RUL_CAP, WINDOW, WINDOW_FEATURES
+from cyclewise.operators.windows import trailing_window_stats
+from cyclewise.schema import ACTIVE_SENSORS, RAW_FEATURES, RUL_CAP, SETTINGS, WINDOW, WINDOW_FEATURES
 from cyclewise.session import run_folder
-from cyclewise.sources import tables
+from cyclewise.sources import raw_text, tables
 
 _FITS: dict[tuple, object] = {}
 _FIT_LOCK = threading.Lock()
@@ -59,7 +61,7 @@ def content_key(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def _metrics(scored: DataFrame, group: list[str], truth: str = "rul") -> DataFrame:
-    m = error_metrics(truth, "prediction")
+    m = error_metrics(truth, "prediction", least=1)
     return scored.groupBy(*group).agg(
         m["n"].alias("n"), m["rmse"].alias("rmse"), m["mae"].alias("mae"), m["r2"].alias("r2")
     )
@@ -134,27 +136,27 @@ def fitted_booster(
     spark: SparkSession,
     data_dir: str,
     cap: int | None,
-    params: models.BoostingParams = models.BoostingParams(),
+    params: boosting.BoostingParams = boosting.BoostingParams(),
 ):
     def fit():
         tr, te = _windowed_sets(spark, data_dir, cap)
-        return tr, te, models.fit_boosted(tr, WINDOW_FEATURES, params=params)
+        return tr, te, boosting.fit_boosters(tr, WINDOW_FEATURES, [(params, -1)])[0]
 
     return _shared_fit((content_key(spark, data_dir), data_dir, "booster", cap, params), fit)
 
 
 def _boosted_predictions(
-    spark: SparkSession, data_dir: str, cap: int | None, params=models.BoostingParams()
+    spark: SparkSession, data_dir: str, cap: int | None, params=boosting.BoostingParams()
 ):
     tr, te, model = fitted_booster(spark, data_dir, cap, params)
-    scored = models.predict(model, te, WINDOW_FEATURES)
+    scored = ensemble.score(te, model, WINDOW_FEATURES)
     if cap is not None:
         scored = scored.withColumn("prediction", cap_above("prediction", cap))
     return tr, model, scored
 
 
 def fit_boosted_trees(
-    spark: SparkSession, data_dir: str, params: models.BoostingParams = models.BoostingParams()
+    spark: SparkSession, data_dir: str, params: boosting.BoostingParams = boosting.BoostingParams()
 ) -> DataFrame:
     """Booster on complete windowed rows; one prediction per test unit with truth."""
     _, _, scored = _boosted_predictions(spark, data_dir, None, params)
@@ -165,7 +167,7 @@ def windowed_rul_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    params: models.BoostingParams = models.BoostingParams(),
+    params: boosting.BoostingParams = boosting.BoostingParams(),
 ) -> DataFrame:
     """Booster on windowed features: test accuracy, goals, best and worst units.
 
@@ -174,7 +176,7 @@ def windowed_rul_job(
     """
     _, model, scored = _boosted_predictions(spark, data_dir, None, params)
     scored = scored.select("subset", "unit", "rul", "prediction", *WINDOW_FEATURES).persist()
-    m = error_metrics("rul", "prediction")
+    m = error_metrics("rul", "prediction", least=1)
     err = F.abs(F.col("prediction") - F.col("rul"))
     key = F.struct(err.alias("e"), F.col("unit"))
     neg = F.struct((-err).alias("e"), F.col("unit"))
@@ -197,8 +199,8 @@ def windowed_rul_job(
     )
     out_dir = out_dir or run_folder(spark, "windowed_rul_job")
     _write(scored.select("unit", "subset", "rul", "prediction"), out_dir, "predictions")
-    fitted = models.boosted_to_ensemble(model.model, WINDOW_FEATURES, f"{out_dir}/model")
-    attributions = ensemble.shap_values(models.fill_missing(scored, model.fill), fitted, WINDOW_FEATURES)
+    model_store.save_booster(spark, model, f"{out_dir}/model")
+    attributions = ensemble.shap_values(scored, model, WINDOW_FEATURES)
     _write(attributions, out_dir, "attributions")
     _write(importance(spark.read.parquet(f"{out_dir}/attributions")), out_dir, "importance")
     cases = scored.withColumn("run_id", F.lit("windowed")).withColumn("abs_error", err)
@@ -222,11 +224,11 @@ def capped_rul_job(
     data_dir: str,
     out_dir: str | None = None,
     cap: int = RUL_CAP,
-    params: models.BoostingParams = models.BoostingParams(),
+    params: boosting.BoostingParams = boosting.BoostingParams(),
 ) -> DataFrame:
     """Booster on capped labels; capped predictions against capped truth, with the parity data."""
     _, _, scored = _boosted_predictions(spark, data_dir, cap, params)
-    m = error_metrics("rul", "prediction")
+    m = error_metrics("rul", "prediction", least=1)
     prev = evaluation.PREVIOUS_RMSE
     out = scored.agg(
         m["n"].alias("n_units"), m["rmse"].alias("rmse"), m["mae"].alias("mae"), m["r2"].alias("r2")
@@ -254,24 +256,77 @@ def boosted_depth_sweep(
     data_dir: str,
     depths=DEPTHS,
     cap: int = RUL_CAP,
-    params: models.BoostingParams = models.BoostingParams(),
+    params: boosting.BoostingParams = boosting.BoostingParams(),
 ) -> DataFrame:
-    """Capped boosters of each depth, fitted concurrently, by test RMSE against capped truth."""
-    from dataclasses import replace
+    """Capped boosters of each depth, grown in the same passes, by test RMSE against capped truth."""
+    variants = [(replace(params, max_depth=depth), -1) for depth in depths]
+
+    def fit():
+        tr, te = _windowed_sets(spark, data_dir, cap)
+        return te, boosting.fit_boosters(tr, WINDOW_FEATURES, variants)
 
-    def one(depth: int):
-        _, _, scored = _boosted_predictions(
-            spark, data_dir, cap, replace(params, max_depth=depth)
+    te, fitted = _shared_fit((content_key(spark, data_dir), data_dir, "sweep", cap, tuple(variants)), fit)
+    scored = [
+        ensemble.score(te, model, WINDOW_FEATURES).select(
+            F.lit(depth).cast("bigint").alias("max_depth"), "rul", cap_above("prediction", cap).alias("prediction")
         )
-        return scored.select(F.lit(depth).cast("bigint").alias("max_depth"), "rul", "prediction")
+        for depth, model in zip(depths, fitted)
+    ]
+    m = error_metrics("rul", "prediction")
+    return reduce(DataFrame.unionByName, scored).groupBy("max_depth").agg(m["n"].alias("n_units"), m["rmse"].alias("rmse"))
+
+
+CROSS_VALIDATED_DEPTHS = (4, 6, 8)
+FOLDS = 3
 
-    with ThreadPoolExecutor(max_workers=len(depths)) as pool:
-        parts = list(pool.map(one, depths))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+
+def cross_validated_rul_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depths=CROSS_VALIDATED_DEPTHS,
+    folds: int = FOLDS,
+    cap: int = RUL_CAP,
+    params: boosting.BoostingParams = boosting.BoostingParams(),
+) -> DataFrame:
+    """Chooses the tree depth on held-out training units, refits it on all of them and tests it once.
+
+    Each training row is predicted by a booster that saw none of its unit.
+    Truth of the test units is read only after the choice.  Writes the
+    held-out predictions and the refitted model.
+    """
+    out_dir = out_dir or run_folder(spark, "cross_validated_rul_job")
+    train, test, truth = _fleet(spark, data_dir)
+    rows = datasets.prepare_windowed_train(train).withColumn("rul", cap_above_long("rul", cap))
+    _write(rows.join(datasets.unit_folds(rows, folds), "unit"), out_dir, "training_rows")
+    rows = spark.read.parquet(f"{out_dir}/training_rows")
+    variants = [(replace(params, max_depth=depth), fold) for depth in depths for fold in range(folds)]
+    fitted = boosting.fit_boosters(rows, WINDOW_FEATURES, variants, fold="fold")
+    held_out = [
+        ensemble.score(rows.where(F.col("fold") == fold), model, WINDOW_FEATURES).select(
+            F.lit(p.max_depth).cast("bigint").alias("max_depth"), "fold", "unit", "time", "rul", cap_above("prediction", cap).alias("prediction")
+        )
+        for (p, fold), model in zip(variants, fitted)
+    ]
+    _write(reduce(DataFrame.unionByName, held_out), out_dir, "held_out_predictions")
     m = error_metrics("rul", "prediction")
-    return stacked.groupBy("max_depth").agg(m["n"].alias("n_units"), m["rmse"].alias("rmse"))
+    found = spark.read.parquet(f"{out_dir}/held_out_predictions").groupBy("max_depth").agg(m["n"].alias("n"), m["rmse"].alias("rmse"))
+    by_depth = {r.max_depth: (r.n, r.rmse) for r in found.collect()}
+    best = min(by_depth, key=lambda depth: (by_depth[depth][1], depth), default=None)
+    test_rmse = None
+    if best is not None:
+        model = boosting.fit_boosters(rows, WINDOW_FEATURES, [(replace(params, max_depth=best), -1)])[0]
+        model_store.save_booster(spark, model, f"{out_dir}/model")
+        te = datasets.prepare_windowed_test(test, truth).withColumn("rul", cap_above_long("rul", cap))
+        scored = ensemble.score(te, model, WINDOW_FEATURES).withColumn("prediction", cap_above("prediction", cap))
+        test_rmse = scored.agg(m["rmse"]).first()[0]
+    return spark.createDataFrame(
+        [
+            (depth, *by_depth.get(depth, (0, None)), None if best is None else depth == best, test_rmse if depth == best else None)
+            for depth in depths
+        ],
+        "max_depth long, n_rows long, cv_rmse double, selected boolean, test_rmse double",
+    )
 
 
 # ------------------------------------------------------------------ profile and stored models
@@ -338,3 +393,52 @@ def score_test_fleet(
     out_dir = out_dir or run_folder(spark, "score_test_fleet")
     _write(out.withColumn("model_id", F.lit(model_id)), out_dir, "scored")
     return spark.read.parquet(f"{out_dir}/scored").drop("model_id")
+
+
+def raw_delivery_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = "gbt_capped_v1",
+    cap: int = RUL_CAP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every delivered folder and subset of raw text files, from its lines to its accuracy.
+
+    All deliveries go through the same joins, keyed by folder and subset, so
+    a broken one changes no other.  Writes unit predictions beside truth, the
+    rejected lines, and the deliveries that lack a test or truth file.
+    """
+    out_dir = out_dir or run_folder(spark, "raw_delivery_scoring_job")
+    delivery = ["folder", "subset"]
+    raw = tables.raw_lines(spark, data_dir)
+    files = raw_text.delivered_files(raw)
+    _write(files.where("not (test and truth)").select(
+        *delivery, F.when(F.col("test"), "truth").when(F.col("truth"), "test").otherwise("test, truth").alias("missing")
+    ), out_dir, "missing_files")
+    parsed = raw_text.parse_trajectory_lines(raw)
+    truth_lines = raw_text.parse_truth_lines(raw)
+    _write(parsed.quarantine.unionByName(truth_lines.quarantine), out_dir, "quarantine")
+    rejected = raw_text.with_delivery(spark.read.parquet(f"{out_dir}/quarantine")).where("role = 'test'").groupBy(*delivery).agg(F.count("*").alias("n_rejected"))
+
+    first = F.min_by(F.struct(*SETTINGS, *ACTIVE_SENSORS), "line_no").alias("r")
+    cycles = parsed.rows.where("split = 'test'").groupBy(*delivery, "unit", "time").agg(first).select(*delivery, "unit", "time", "r.*")
+    windows = trailing_window_stats(cycles, ACTIVE_SENSORS, WINDOW, key=[*delivery, "unit"], carry=SETTINGS, dedupe=False)
+    latest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.col("time"))).alias(f) for f in WINDOW_FEATURES]
+    units = windows.groupBy(*delivery, "unit").agg(F.count("*").alias("n_readings"), *latest)
+    model = ensemble.load_ensemble(tables.tree_nodes(spark, data_dir), model_id)
+    scored = ensemble.score(units, model, WINDOW_FEATURES).select(
+        *delivery, "unit", "n_readings", cap_above("prediction", cap).alias("prediction")
+    )
+    truth = truth_lines.rows.select(*delivery, "unit", cap_above_long("rul", cap).alias("rul"))
+    _write(scored.join(truth, [*delivery, "unit"], "left"), out_dir, "unit_predictions")
+
+    scored = spark.read.parquet(f"{out_dir}/unit_predictions")
+    error = F.col("prediction") - F.col("rul")
+    accuracy = scored.groupBy(*delivery).agg(
+        F.sum("n_readings").alias("n_readings"), F.count(error).alias("n_units"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+    )
+    none = {"n_readings": 0, "n_rejected": 0, "n_units": 0}
+    return files.where("test").select(*delivery).join(accuracy, delivery, "left").join(rejected, delivery, "left").fillna(none).select(
+        *delivery, "n_readings", "n_rejected", "n_units", "rmse", "mae"
+    )

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.operators import (
     cleaning,
+    conditions,
     datasets,
     ensemble,
     evaluation,
     features,
     labels,
     profile,
+    survival,
 )
 from cyclewise.schema import READINGS
 from cyclewise.session import run_folder
@@ -255,6 +257,10 @@ def best_worst_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_worst_cases(*_scored(spark, data_dir))
 
 
+def alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.alert_accuracy(*_scored(spark, data_dir))
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.run_comparison(*_scored(spark, data_dir))
 
@@ -315,3 +321,21 @@ def shap_unit_top_drivers(spark: SparkSession, data_dir: str, model_id: str = WI
     from cyclewise.operators.attribution import top_drivers
 
     return top_drivers(shap_values(spark, data_dir, model_id))
+
+
+# ------------------------------------------------------------------ whole fleets
+
+
+def fleet_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test, _ = _fleet(spark, data_dir)
+    return survival.fleet_survival_curve(train, test)
+
+
+def condition_normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test, _ = _fleet(spark, data_dir)
+    return conditions.normalized_features(train, test)
+
+
+def sensor_glitches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    train, test, _ = _fleet(spark, data_dir)
+    return conditions.sensor_glitches(train, test, out_dir)

@@ -133,6 +133,21 @@ def parse_truth_lines(raw: DataFrame) -> Parsed:
     return Parsed(rows, quarantine)
 
 
+def with_delivery(lines: DataFrame) -> DataFrame:
+    """Adds ``folder``, ``subset`` and ``role`` (train, test or truth) of each line's file; other files are left out."""
+    base = _base(F.col("file_name"))
+    role = F.when(base.rlike(TRUTH_FILE), "truth").otherwise(F.regexp_extract(base, TRAJECTORY_FILE, 1))
+    subset = F.when(base.rlike(TRUTH_FILE), F.regexp_extract(base, TRUTH_FILE, 1)).otherwise(F.regexp_extract(base, TRAJECTORY_FILE, 2))
+    return lines.withColumns({"folder": _folder(F.col("file_name")), "subset": subset, "role": role}).where("role <> ''")
+
+
+def delivered_files(raw: DataFrame) -> DataFrame:
+    """Per folder and subset, whether its ``test`` and ``truth`` files have any line."""
+    return with_delivery(raw.select("file_name")).groupBy("folder", "subset").agg(
+        *[F.max(F.col("role") == role).alias(role) for role in ("test", "truth")]
+    )
+
+
 def dataset_files(folder: str, subset: str) -> dict[str, str]:
     """The three file names of one folder and subset, by role."""
     prefix = f"{folder.rstrip('/')}/" if folder else ""

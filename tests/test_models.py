@@ -5,11 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cyclewise.operators import models
+from cyclewise.operators import boosting, datasets, ensemble, model_store, models
 from cyclewise.plans import jobs
+from cyclewise.schema import RAW_FEATURES, TRUTH_SCHEMA, WINDOW_FEATURES
 from cyclewise.sources import tables
 
-SMALL_BOOST = models.BoostingParams(rounds=3)
+SMALL_BOOST = boosting.BoostingParams(rounds=3)
 SMALL_FOREST = models.ForestParams(num_trees=4, max_depth=6)
 
 
@@ -55,3 +56,88 @@ def test_windowed_job_attributions_add_up(spark, sf001, tmp_path):
     joined = att.select("unit", "prediction").distinct().join(pred.withColumnRenamed("prediction", "p"), "unit")
     assert joined.agg(F.max(F.abs(F.col("prediction") - F.col("p")))).first()[0] == pytest.approx(0.0, abs=1e-6)
     assert spark.read.parquet(f"{out}/importance").count() == 20
+
+
+def test_capped_booster_beats_the_mean_label(spark, sf001):
+    """At the job's own parameters: 300 rounds, rate 0.02, depth 6."""
+    tr, te, _ = jobs.fitted_booster(spark, sf001, 125)
+    rmse = jobs.capped_rul_job(spark, sf001).first().rmse
+    assert rmse < models.mean_label_rmse(tr, te)
+
+
+def brute_tree(x, y, depth, penalty, rate):
+    """The best splits of one tree by trying every value of every feature; returns a prediction per row."""
+    if depth == 0:
+        return [rate * sum(y) / (len(y) + penalty)] * len(y)
+
+    def score(part):
+        return sum(part) ** 2 / (len(part) + penalty) if part else 0.0
+
+    best = max(
+        ((score([b for a, b in zip(x, y) if a[f] <= cut]) + score([b for a, b in zip(x, y) if a[f] > cut]) - score(y), -f, -cut)
+         for f in range(len(x[0])) for cut in {a[f] for a in x}), default=(0, 0, 0),
+    )
+    if best[0] <= 1e-9:
+        return [rate * sum(y) / (len(y) + penalty)] * len(y)
+    left = [a[-best[1]] <= -best[2] for a in x]
+    sides = [brute_tree([a for a, l in zip(x, left) if l == side], [b for b, l in zip(y, left) if l == side], depth - 1, penalty, rate) for side in (True, False)]
+    parts = [iter(sides[0]), iter(sides[1])]
+    return [next(parts[0] if l else parts[1]) for l in left]
+
+
+def test_boosting_equals_brute_force(spark):
+    rows = [(u, t, float((7 * u + 3 * t) % 11), float((5 * u * t) % 13), float((u * u + 4 * t) % 17)) for u in range(6) for t in range(9)]
+    df = spark.createDataFrame(rows, "unit long, time long, a double, b double, rul double")
+    params = boosting.BoostingParams(rounds=12, learning_rate=0.3, max_depth=3, subsample=1.0, feature_fraction=1.0)
+    model = boosting.fit_boosters(df, ["a", "b"], [(params, -1)])[0]
+    x, label = [r[2:4] for r in rows], [r[4] for r in rows]
+    want = [sum(label) / len(label)] * len(rows)
+    for _ in range(params.rounds):
+        step = brute_tree(x, [y - p for y, p in zip(label, want)], 3, 1.0, 0.3)
+        want = [p + s for p, s in zip(want, step)]
+    got = {(r.unit, r.time): r.prediction for r in ensemble.score(df, model, ["a", "b"]).collect()}
+    assert [got[r[:2]] for r in rows] == pytest.approx(want)
+
+
+def test_boosting_without_rows_predicts_zero(spark):
+    df = spark.createDataFrame([], "unit long, time long, a double, rul double")
+    model = boosting.fit_boosters(df, ["a"], [(SMALL_BOOST, -1)])[0]
+    one = spark.createDataFrame([(1, 1, 2.0)], "unit long, time long, a double")
+    assert ensemble.score(one, model, ["a"]).first().prediction == 0.0
+
+
+def test_stored_models_predict_the_same_in_a_new_session(spark, sf001, tmp_path):
+    _, te, booster = jobs.fitted_booster(spark, sf001, None, SMALL_BOOST)
+    scaled, forest = jobs.fitted_forest(spark, sf001, SMALL_FOREST)
+    model_store.save_booster(spark, booster, str(tmp_path / "booster"))
+    model_store.save_forest(spark, forest, RAW_FEATURES, str(tmp_path / "forest"))
+    later = spark.newSession()
+    loaded, features = model_store.load_forest(later, str(tmp_path / "forest"))
+    assert features == RAW_FEATURES
+    for before, after in (
+        (ensemble.score(te, booster, WINDOW_FEATURES), ensemble.score(te, model_store.load_booster(later, str(tmp_path / "booster")), WINDOW_FEATURES)),
+        (models.predict_forest(forest, scaled.where("split = 'test'"), RAW_FEATURES), models.predict_forest(loaded, scaled.where("split = 'test'"), features)),
+    ):
+        want = {r.unit: r.prediction for r in before.collect()}
+        assert {r.unit: r.prediction for r in after.collect()} == pytest.approx(want) and want
+
+
+def test_folds_are_even_and_keep_units_whole(spark):
+    rows = spark.range(1000).selectExpr("id % 100 as unit", "id as time")
+    folds = datasets.unit_folds(rows, 3).collect()
+    assert len({r.unit for r in folds}) == len(folds) == 100
+    assert sorted(sum(r.fold == k for r in folds) for k in range(3)) == [33, 33, 34]
+
+
+def test_truth_does_not_change_the_chosen_depth(spark, sf001, tmp_path, monkeypatch):
+    small = boosting.BoostingParams(rounds=4, learning_rate=0.3)
+    rows = {r.max_depth: r for r in jobs.cross_validated_rul_job(spark, sf001, str(tmp_path / "a"), depths=(1, 3), params=small).collect()}
+    reversed_truth = tables.test_truth(spark, sf001).selectExpr("subset", "unit", "300 - rul as rul")
+    monkeypatch.setattr(tables, "test_truth", lambda *_: spark.createDataFrame(reversed_truth.rdd, TRUTH_SCHEMA))
+    again = {r.max_depth: r for r in jobs.cross_validated_rul_job(spark, sf001, str(tmp_path / "b"), depths=(1, 3), params=small).collect()}
+    assert sum(r.selected for r in rows.values()) == 1
+    for depth, r in rows.items():
+        assert (r.n_rows, r.selected) == (again[depth].n_rows, again[depth].selected) and r.cv_rmse == pytest.approx(again[depth].cv_rmse)
+        assert (r.test_rmse is not None) == r.selected and (not r.selected or r.test_rmse != again[depth].test_rmse)
+    held_out = spark.read.parquet(str(tmp_path / "a" / "held_out_predictions"))
+    assert held_out.groupBy("unit").agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
