@@ -7,7 +7,7 @@ put together again by position.
 
 Defined results: a null or empty text is one empty line and stays as it is;
 repeated rows of one ``doc_id`` count as one document and lose the same
-lines; all columns of the input are kept, and ``n_lines`` and ``n_dropped``
+lines (ids are taken to name one text each); all columns of the input are kept, and ``n_lines`` and ``n_dropped``
 replace columns of that name.
 """
 
@@ -24,10 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cyclewise.llm.tables import written
 from cyclewise.llm.words import WHITE_SPACE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Lines at most that are treated as very common, and tasks that share the holders of each.
+HOT_KEYS = 1000
+SALTS = 64
+
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id``, ``key`` and positions ``at`` of each distinct line of ``min_chars`` code points or more.
@@ -71,12 +76,18 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` with shared lines taken out of ``text``, plus ``n_lines`` (before) and ``n_dropped``."""
     lines = line_keys(docs, min_chars)
-    shared = (
-        lines.groupBy("key").agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
-        .where(F.col("holders") >= min_docs).select("key", "keeper")
+    shared = written(
+        lines.groupBy("key").agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper")).where(F.col("holders") >= min_docs),
+        "shared-lines",
     )
+    # Fewer than HOT_KEYS lines can have more than this share of all holders.  Theirs are dealt out over SALTS tasks.
+    total = shared.agg(F.sum("holders")).first()[0] or 0
+    hot = F.col("holders") > total // HOT_KEYS + 1
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    common = F.broadcast(shared.where(hot).select("key", F.lit(SALTS).alias("salts")))
+    salted = lines.join(common, "key", "left").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1))).cast("int"))
     dropped = (
-        lines.join(shared, "key").where("doc_id <> keeper").groupBy("doc_id")
+        salted.join(shared.select("key", "keeper", F.explode(salts).alias("salt")), ["key", "salt"]).where("doc_id <> keeper").groupBy("doc_id")
         .agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("__dropped"))
         .withColumnRenamed("doc_id", "__doc_id")
     )

@@ -14,6 +14,8 @@ no id), ``repeated id`` (all but the first turn with it), ``unknown tool``,
 ``missing argument``, ``wrong type``, ``missing call`` (a used result nobody
 produces), ``cycle``, ``no result`` and, for a result, ``no call``; null where the
 message is sound.  A text that is not JSON is kept as the ``content`` of its line.
+Every message gives one row: repeated rows of a call are that call again, with the
+same step and result, and count as repeated ids only in later turns.
 """
 
 from __future__ import annotations
@@ -91,8 +93,14 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict[str, str]]) -> Da
     results = parsed.where("role = 'tool'").groupBy("conv_id", _member("body", "$.tool_call_id").alias("call_id")).agg(
         F.min(F.struct("turn", F.coalesce(F.to_json(F.try_variant_get("body", "$.content", "variant")), F.lit("null")).alias("content"))).alias("result")
     )
-    first = calls.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min("turn").alias("first_turn"))
-    sound = calls.where("call_id is not null").join(first, ["conv_id", "call_id"]).where("turn = first_turn").drop("first_turn")
+    # One call per id, however often its message is repeated; of several in one turn the first by text.
+    sound = written(
+        parsed.where("role = 'tool_call'").groupBy("conv_id", _member("body", "$.id").alias("call_id")).agg(F.min(F.struct("turn", "text")).alias("first"))
+        .where("call_id is not null").select("conv_id", "call_id", F.col("first.turn").alias("first_turn"), F.col("first.text").alias("text")),
+        "tool-calls",
+    )
+    first = sound.select("conv_id", "call_id", "first_turn")
+    sound = sound.withColumn("arguments", F.coalesce(F.try_variant_get(F.try_parse_json("text"), "$.arguments", "variant"), F.parse_json(F.lit("{}"))))
     used = F.regexp_extract_all(F.to_json("arguments"), F.lit(REFERENCE), F.lit(1))
     wanted = sound.select("conv_id", F.col("call_id").alias("by"), F.explode(used).alias("call_id"))
     absent = wanted.join(first, ["conv_id", "call_id"], "left_anti").select("conv_id", F.col("by").alias("call_id")).distinct().withColumn("absent", F.lit(True))

@@ -4,7 +4,8 @@ A document is toxic when at least one of its sentences is.  So a sentence
 score is a logistic function of hashed words and word beginnings, and the
 document's score is the noisy-or of its sentences,
 ``1 - product(1 - sentence score)``.  Training needs document labels only and
-still tells which sentences offend.
+still tells which sentences offend.  Sentences with little evidence each can
+together never make a document toxic, or every long enough text would be.
 
 Defined results: null, empty and wordless texts score 0; labels that are null
 or belong to no document are left out; without any usable label every score
@@ -32,6 +33,9 @@ FEATURES = 1 << 18
 PREFIX = 4
 #: A run of words without a sentence end counts as a new sentence after so many words.
 LONGEST_SENTENCE = 40
+#: Sentence scores below this count as weak evidence, and the most that all of it adds to a document's log score.
+WEAK = 0.3
+MOST_WEAK = 0.5
 IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -78,6 +82,13 @@ def _noisy_or(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.clip(1 - np.exp(clean[bounds[1:]] - clean[bounds[:-1]]), 0, 1)
 
 
+def document_scores(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Noisy-or of each text's sentences, with the sum of weak evidence levelling off at ``MOST_WEAK``."""
+    weak = -np.log1p(-np.minimum(_noisy_or(np.where(scores < WEAK, scores, 0), bounds), 1 - 1e-12))
+    strong = _noisy_or(np.where(scores < WEAK, 0, scores), bounds)
+    return 1 - (1 - strong) * np.exp(-weak / (1 + weak / MOST_WEAK))
+
+
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 100, rate: float = 2.0, decay: float = 0.01) -> Model:
     """Maximum likelihood of the document labels, by AdaGrad over the whole sample."""
     s = Sentences(texts)
@@ -127,7 +138,7 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` and the ``offending`` sentences (those at ``threshold`` or above) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches, 1):
             s = Sentences(batch.column(1))
             p = model.sentence_scores(s.features, s.starts)
             found: list[list[dict]] = [[] for _ in range(len(batch))]
@@ -135,7 +146,7 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
                 found[np.searchsorted(s.bounds, k, side="right") - 1].append({"text": s.text(k), "score": float(p[k])})
             kind = pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_noisy_or(p, s.bounds)), pa.array(found, kind)], ["doc_id", "score", "offending"]
+                [batch.column(0), pa.array(document_scores(p, s.bounds)), pa.array(found, kind)], ["doc_id", "score", "offending"]
             )
 
     return docs.select("doc_id", "text").mapInArrow(run, SCORED)

@@ -199,6 +199,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(any(b in s.text for b in bad) for k in held for s in scored[k].offending)
     assert toxicity.score(df, toxicity.train(df, df.limit(0))).where("score > 0.001").isEmpty()
 
+    # A clean text of a million characters stays clean, and one offending sentence in it is still found.
+    clean = " ".join(" ".join(rng.choices(plain, k=12)) + "." for _ in range(13_000))
+    long = spark.createDataFrame([(1, clean, 0), (2, clean + " blarg you zorgish one.", 1), (3, clean, 0)], df.schema)
+    got = {r.doc_id: r.score for r in toxicity.score(long, model).collect()}
+    assert len(clean) > 1_000_000 and got[1] == got[3] < 0.5 < got[2]
+    assert toxicity.score(df.limit(0), model).isEmpty()
+
+
+def test_weak_evidence_does_not_add_up_with_length():
+    for n in (1, 10, 1000, 1_000_000):
+        assert toxicity.document_scores(np.full(n, 0.01), np.array([0, n]))[0] < 0.4
+    few = np.array([0.9, 0.5, 0.001])
+    assert toxicity.document_scores(few, np.array([0, 2, 2, 3])).tolist() == pytest.approx([0.95, 0, 0.001], rel=0.01)
+
 
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(4)
@@ -281,3 +295,24 @@ def test_operators_take_empty_tables(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for df in (lines.drop_shared_lines(none), quality.judge(none), personal.pseudonymize(none, "k"), packing.pack(none, tokenizer)):
         assert df.isEmpty()
+
+
+def test_repeated_messages_give_one_row_each(spark):
+    # Made-up chat turns and tool calls.
+    call = json.dumps({"name": "search", "id": "a", "arguments": {"query": "x"}})
+    used = json.dumps({"name": "search", "id": "b", "arguments": {"query": "$a"}})
+    result = json.dumps({"tool_call_id": "a", "content": 1})
+    rows = [(1, 0, "user", "hi"), (1, 1, "tool_call", call), (1, 2, "tool", result), (1, 3, "tool_call", used), (2, 1, "tool_call", call)] * 3
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tools = {"search": {"query": "string"}}
+    got = toolcalls.format_conversations(df, tools).collect()
+    assert Counter((r.conv_id, r.turn) for r in got) == Counter(r[:2] for r in rows)
+    assert {(r.conv_id, r.turn, r.step, r.problem) for r in got if r.role == "tool_call"} == {(1, 1, 0, None), (1, 3, 1, "no result"), (2, 1, 0, "no result")}
+    assert toolcalls.format_conversations(df.limit(0), tools).isEmpty()
+
+
+def test_conversations_with_odd_rows_keep_every_message(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "conversations.parquet")
+    if os.path.exists(path):
+        messages = spark.read.parquet(path)
+        assert toolcalls.format_conversations(messages, {}).count() == messages.count()
