@@ -4,7 +4,9 @@ Card numbers, phone numbers, social security numbers, IP addresses and dates
 are validated and then permuted by a keyed Feistel network within their own
 format: a valid card number becomes another valid one, a date another date.
 A permutation never merges two values, and equal values stay equal across
-documents.  Names in e-mail addresses and credentials have no fixed alphabet;
+documents.  Covered are phone numbers with three digits, three and four, or with
+a country code, dates such as 1984-03-12, 12/03/1984, 12.03.1984 and 4 March 1984,
+and IPv4 addresses.  Names in e-mail addresses and credentials have no fixed alphabet;
 they become keyed hashes.
 
 Defined results: null and empty texts, and texts without personal data, stay
@@ -23,13 +25,20 @@ ROUNDS = 8
 #: Days of the calendar that dates are permuted in: 1800-01-01 up to 2199-12-31, 189 * 773 days.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
+#: A day or month of two digits.
+TWO = r"(?:0[1-9]|[12]\d|3[01])"
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Possessive quantifiers keep matching linear on very long words.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)",
+    "spaced": r"(?<![\w+])(?<!\d[ .-])\d{3} \d{3} \d{4}(?!\w|[ .-]\d)",
+    "abroad": r"(?<![\w+])\+[2-9]\d{0,2}(?=(?:[ .()-]{0,2}\d){7,12}(?!\w))(?:[ .-]?(?:\(\d{1,4}\)|\d{2,12})){1,5}(?!\w)",
     "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w-])(?:18|19|20|21)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
+    "numeric": "|".join(rf"(?<![\w/.]){TWO}{mark}{TWO}{mark}(?:18|19|20|21)\d\d(?![\w/]|\.\d)" for mark in ("/", r"\.")),
+    "written": rf"(?<![\w.])(?:[12]\d|3[01]|[1-9]) (?:{'|'.join(MONTHS)}) (?:18|19|20|21)\d\d(?!\w)",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
     "credential": r"(?<!\w)(?:AKIA[0-9A-Z]{16}(?!\w)|(?:password|passwd|token|secret|api_key) ?[=:] ?\"?[\w+/.-]{8,}\"?)",
 }
@@ -96,12 +105,38 @@ def _cards(run: Column) -> Column:
     return F.when(_is_card(run), F.array(run)).otherwise(found)
 
 
+def _month_first(raw: Column) -> Column:
+    return raw.rlike(r"^(?:0\d|1[0-2])/")
+
+
+def _date(raw: Column) -> Column:
+    """The day that a match stands for; null if there is none.  Slashed dates have the month first if they can."""
+    words, numbers = F.split(raw, " "), F.split(raw, "[/.]")
+    year, first, second = (F.get(numbers, F.lit(k)) for k in (2, 0, 1))
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.get(words, F.lit(1)))
+    return (
+        F.when(raw.rlike("^\\d{4}-"), raw)
+        .when(raw.contains(" "), F.concat_ws("-", F.get(words, F.lit(2)), F.lpad(month.cast("string"), 2, "0"), F.lpad(F.get(words, F.lit(0)), 2, "0")))
+        .when(_month_first(raw), F.concat_ws("-", year, first, second)).otherwise(F.concat_ws("-", year, second, first))
+    ).try_cast("date")
+
+
+def _dated(raw: Column, day: Column) -> Column:
+    """``day`` in the form of ``raw``."""
+    month = F.get(F.array(*map(F.lit, MONTHS)), F.month(day) - 1)
+    return (
+        F.when(raw.rlike("^\\d{4}-"), day.cast("string")).when(raw.contains(" "), F.concat_ws(" ", F.dayofmonth(day), month, F.year(day)))
+        .when(raw.contains("."), F.date_format(day, "dd.MM.yyyy")).when(_month_first(raw), F.date_format(day, "MM/dd/yyyy"))
+        .otherwise(F.date_format(day, "dd/MM/yyyy"))
+    )
+
+
 def _parsed(raw: Column) -> Column:
     """A match with its ``kind``, and the number to permute as ``left`` and ``right`` below ``a`` and ``b``."""
     digits = _digits(raw)
 
-    def kind(name: str) -> Column:
-        return raw.rlike(f"^(?:{PATTERNS[name]})$")
+    def kind(*names: str) -> Column:
+        return raw.rlike(f"^(?:{'|'.join(PATTERNS[name] for name in names)})$")
 
     def parts(name: str, left: Column, right: Column, a: Column | int, b: Column | int) -> Column:
         wide = [F.lit(x) if isinstance(x, int) else x for x in (a, b)]
@@ -113,13 +148,13 @@ def _parsed(raw: Column) -> Column:
     nothing = F.lit(0)
     body = F.length(digits) - 1  # a card's last digit is its check digit
     octets = F.split(raw, r"\.")
-    day = F.datediff(raw.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
+    day = F.datediff(_date(raw), F.lit(FIRST_DAY).cast("date"))
     return (
         F.when(kind("email"), parts("email", nothing, nothing, 1, 1))
         .when(kind("credential"), parts("credential", nothing, nothing, 1, 1))
         .when(kind("social"), parts("social", F.substr(digits, F.lit(1), F.lit(4)), F.substr(digits, F.lit(5), F.lit(5)), 10**4, 10**5))
-        .when(kind("phone"), parts("phone", F.substr(digits, F.length(digits) - 6, F.lit(3)), F.substr(digits, F.length(digits) - 3, F.lit(4)), 10**3, 10**4))
-        .when(kind("date") & day.isNotNull(), parts("date", F.floor(day / DAYS[1]), day % DAYS[1], *DAYS))
+        .when(kind("phone", "spaced", "abroad"), parts("phone", F.substr(digits, F.length(digits) - 6, F.lit(3)), F.substr(digits, F.length(digits) - 3, F.lit(4)), 10**3, 10**4))
+        .when(kind("date", "numeric", "written") & day.isNotNull(), parts("date", F.floor(day / DAYS[1]), day % DAYS[1], *DAYS))
         .when(
             kind("address"),
             parts("address", octets[0].cast("int") * 256 + octets[1].cast("int"), octets[2].cast("int") * 256 + octets[3].cast("int"), 1 << 16, 1 << 16),
@@ -139,10 +174,16 @@ def _round(key: str, turn: int) -> Callable[[Column], Column]:
 
 def _shifted(value: Column, key: str, turn: int) -> Column:
     left, right = value["left"], value["right"]
+
+    def keyed(half: Column) -> Column:
+        """60 bits of a SHA-256 over the key, the round and the other half."""
+        message = F.concat_ws("|", F.lit(key), F.lit(turn), value["kind"], value["b"], half)
+        return F.conv(F.substr(F.sha2(message, 256), F.lit(1), F.lit(15)), 16, 10).cast("long")
+
     if turn % 2:
-        right = F.pmod(right + F.pmod(F.xxhash64(F.lit(key), F.lit(turn), value["kind"], value["b"], left), value["b"]), value["b"])
+        right = F.pmod(right + F.pmod(keyed(left), value["b"]), value["b"])
     else:
-        left = F.pmod(left + F.pmod(F.xxhash64(F.lit(key), F.lit(turn), value["kind"], value["b"], right), value["a"]), value["a"])
+        left = F.pmod(left + F.pmod(keyed(right), value["a"]), value["a"])
     return F.struct(
         value["raw"].alias("raw"), value["kind"].alias("kind"), left.alias("left"), right.alias("right"), value["a"].alias("a"), value["b"].alias("b")
     )
@@ -176,7 +217,7 @@ def _rendered(value: Column, key: str) -> Column:
         .when(kind == "credential", F.concat(F.lit("credential-"), hashed(raw)))
         .when(kind == "social", _refilled(raw, F.concat(padded(left, 4), padded(right, 5))))
         .when(kind == "phone", _refilled(raw, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 7), padded(left, 3), padded(right, 4))))
-        .when(kind == "date", F.date_add(F.lit(FIRST_DAY).cast("date"), (left * DAYS[1] + right).cast("int")).cast("string"))
+        .when(kind == "date", _dated(raw, F.date_add(F.lit(FIRST_DAY).cast("date"), (left * DAYS[1] + right).cast("int"))))
         .when(kind == "address", F.concat_ws(".", *(o.cast("string") for o in octet)))
         .when(kind == "card", _refilled(raw, F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string"))))
         .otherwise(raw)

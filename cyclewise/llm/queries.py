@@ -8,6 +8,7 @@ files are looked up in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ URL_RULES = (
     urls.Rule("allow", "com/fr/"),
     urls.Rule("block", "com/de/"),
 )
-#: Key of the pseudonyms; a deployment passes its own secret to ``personal.pseudonymize``.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "cyclewise")
+#: Secret key of the pseudonyms.  Without the setting every process draws its own, and pseudonyms stay linked within it alone.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

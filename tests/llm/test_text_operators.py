@@ -175,6 +175,21 @@ def test_cards_beside_other_numbers_are_replaced(spark):
         assert all(luhn(x) for x in new if len(x) > 10)
 
 
+def test_other_forms_of_phones_and_dates_are_replaced(spark):
+    # All numbers and dates here are made up for the test.
+    texts = ["call +44 20 7946 0958.", "call 603 555 4275 now", "born 12/03/1984, 25/12/1984", "born 4 March 1984", "on 12.03.1984.", "1984-03-12 and 03/12/1984"]
+    clean = ["version 1.2.2024", "rows 100 200 3000 40", "4 Marching bands 1984", "99/99/1984", "ratio 12/03", "+12 points"]
+    df = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts + clean)], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_replaced) for r in personal.pseudonymize(df, "key").collect()}
+    shape = [re.sub("(January|February|March|April|May|June|July|August|September|October|November|December)", "M", re.sub(r"\d", "9", t)).replace("99 M", "9 M") for t, _ in (got[k] for k in range(len(texts)))]
+    assert shape == [re.sub("March", "M", re.sub(r"\d", "9", t)) for t in texts]
+    assert [got[k][1] for k in range(len(texts))] == [1, 1, 2, 1, 1, 2] and all(got[k][0] != t for k, t in enumerate(texts))
+    assert [got[len(texts) + k] for k in range(len(clean))] == [(t, 0) for t in clean]
+    one, other = got[5][0].split(" and ")
+    assert f"{one[5:7]}/{one[8:]}/{one[:4]}" == other  # the same day in two forms
+    assert personal.pseudonymize(df, "other key").where("doc_id = 0").first().text != got[0][0]
+
+
 def test_pseudonyms_never_merge_values(spark):
     numbers = spark.range(0, 20_000).select("id", F.format_string("555-%03d-%04d", F.col("id") % 2, F.floor(F.col("id") / 2)).alias("text"))
     changed = personal.pseudonymize(numbers, "key")
