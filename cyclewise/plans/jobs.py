@@ -442,3 +442,41 @@ def raw_delivery_scoring_job(
     return files.where("test").select(*delivery).join(accuracy, delivery, "left").join(rejected, delivery, "left").fillna(none).select(
         *delivery, "n_readings", "n_rejected", "n_units", "rmse", "mae"
     )
+
+
+def retrain_and_promote_job(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: str = "gbt_capped_v1",
+    cap: int = RUL_CAP,
+    params: boosting.BoostingParams = boosting.BoostingParams(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Refits the capped booster on the current fleet and stores whichever of it and the stored one does better.
+
+    Both score the same test units.  The better one is written to ``model``
+    with the columns of ``tree_nodes``, and its predictions beside it; the
+    stored model stays on a tie or when there is nothing to compare.
+    """
+    out_dir = out_dir or run_folder(spark, "retrain_and_promote_job")
+    nodes = tables.tree_nodes(spark, data_dir)
+    tr, te, new = fitted_booster(spark, data_dir, cap, params)
+    models_by_name = {"stored": ensemble.load_ensemble(nodes, model_id), "new": replace(new, model_id="new")}
+    for name, model in models_by_name.items():
+        te = ensemble.score(te, model, WINDOW_FEATURES, name).withColumn(name, cap_above(name, cap))
+    _write(te.where("stored is not null").select("unit", "subset", "rul", "stored", "new"), out_dir, "predictions")
+    scored = spark.read.parquet(f"{out_dir}/predictions")
+    found = {}
+    for name in models_by_name:
+        m = error_metrics("rul", name)
+        found[name] = scored.agg(m["n"], m["rmse"], m["mae"]).first()
+    if not new.trees:
+        found["new"] = (found["stored"][0], None, None)
+    better = found["new"][1] is not None and found["new"][1] < found["stored"][1]
+    promoted = "new" if better else "stored"
+    table = model_store.node_table(spark, models_by_name["new"]) if better else nodes.where(F.col("model_id") == model_id)
+    _write(table, out_dir, "model")
+    return spark.createDataFrame(
+        [(name, *row, name == promoted) for name, row in found.items()],
+        "model string, n_units long, rmse double, mae double, promoted boolean",
+    )

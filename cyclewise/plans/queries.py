@@ -331,6 +331,10 @@ def fleet_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.fleet_survival_curve(train, test)
 
 
+def gain_over_age_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.gain_over_age_guess(*_fleet(spark, data_dir), tables.unit_predictions(spark, data_dir))
+
+
 def condition_normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, _ = _fleet(spark, data_dir)
     return conditions.normalized_features(train, test)

@@ -141,3 +141,16 @@ def test_truth_does_not_change_the_chosen_depth(spark, sf001, tmp_path, monkeypa
         assert (r.test_rmse is not None) == r.selected and (not r.selected or r.test_rmse != again[depth].test_rmse)
     held_out = spark.read.parquet(str(tmp_path / "a" / "held_out_predictions"))
     assert held_out.groupBy("unit").agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
+
+
+def test_the_better_model_is_stored_and_scores_later(spark, sf001, tmp_path):
+    out = str(tmp_path / "promotion")
+    rows = {r.model: r for r in jobs.retrain_and_promote_job(spark, sf001, params=SMALL_BOOST, out_dir=out).collect()}
+    assert rows["stored"].n_units == rows["new"].n_units > 0 and rows["stored"].promoted != rows["new"].promoted
+    best = min(rows, key=lambda name: rows[name].rmse)
+    assert rows[best].promoted
+    nodes = spark.newSession().read.parquet(f"{out}/model")
+    model = ensemble.load_ensemble(nodes, nodes.first().model_id)
+    _, te, _ = jobs.fitted_booster(spark, sf001, 125, SMALL_BOOST)
+    again = {r.unit: min(r.prediction, 125) for r in ensemble.score(te, model, WINDOW_FEATURES).collect()}
+    assert again == pytest.approx({r.unit: r[best] for r in spark.read.parquet(f"{out}/predictions").collect()})
