@@ -234,7 +234,8 @@ def rul_density(train: DataFrame, points: int = 200, bins: int = HISTOGRAM_BINS)
     whose size is bounded by the longest life).  Count, range and spread are
     one fetched aggregate row; the density at every grid point is then one
     weighted sum in a single aggregation pass, so no pairs of rows and grid
-    points are ever materialized.
+    points are ever materialized.  Labels that are all equal, or none, have no
+    density and give no rows.
     """
     per_value = train_labels(train).groupBy("rul").agg(F.count(F.lit(1)).alias("n")).cache()
     r = F.col("rul").cast("double")
@@ -244,6 +245,8 @@ def rul_density(train: DataFrame, points: int = 200, bins: int = HISTOGRAM_BINS)
         F.sum(n_col).alias("n"), F.min(r).alias("lo"), F.max(r).alias("hi"), F.sum(n_col * r).alias("sr")
     ).first()
     n, lo, hi = s1["n"], s1["lo"], s1["hi"]
+    if not n or lo == hi:
+        return train.sparkSession.createDataFrame([], "point long, x double, density double, count_scale double")
     mean = s1["sr"] / n
     var = per_value.agg(F.sum(n_col * (r - F.lit(mean)) * (r - F.lit(mean))).alias("ss")).first()["ss"] / (n - 1)
     h = math.sqrt(var) * n ** -0.2
