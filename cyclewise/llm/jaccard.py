@@ -354,6 +354,16 @@ def _components(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found
 
 
+def _one_key_a_group(keys: DataFrame) -> DataFrame:
+    """``keys (key, node)`` without those that have just the members of another key.
+
+    Near copies share most of their parts, so most keys tell nothing new.  Equal
+    members are told by their number and 128 bits of hashes.
+    """
+    members = keys.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in (1, 2)])
+    return keys.join(members.groupBy("n", "x1", "x2").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _listed(ids: DataFrame) -> DataFrame:
     """``ids`` marked for a broadcast join if they are few enough."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
@@ -376,7 +386,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         shared = written(shared, "jaccard-shared")
         ranges.append(written(keys.join(shared, "key").distinct(), "jaccard-keys"))
         discard(shared)
-    keys = reduce(DataFrame.unionByName, ranges)
+    keys = written(_one_key_a_group(reduce(DataFrame.unionByName, ranges)), "jaccard-keys")
+    discard(*ranges)
 
     chosen = prints.join(keys.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = written(chosen.select("doc_id"), "jaccard-chosen")
@@ -384,7 +395,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     sets = written(sets, "jaccard-shingles")
 
     found = _components(keys, sets, percent)
-    discard(chosen, sets, *ranges)
+    discard(chosen, sets, keys)
     named = prints.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
