@@ -107,8 +107,7 @@ def linked_pairs(a_group, a_ids, b_group, b_ids, text_of_group) -> tuple[np.ndar
 class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         self.a, self.b = packing.Tokenizer(byte_file), pieces.Encoder(piece_file)
-        tokens = {n: t for t, n in self.a.model._mergeable_ranks.items()}
-        self.a_bytes = TokenBytes([tokens.get(k, b"") for k in range(max(tokens) + 1)])
+        self.a_bytes = TokenBytes([self.a.model.decode_single_token_bytes(k) for k in range(self.a.model.max_token_value + 1)])
         self.b_bytes = TokenBytes(_piece_bytes(self.b.model))
         # What follows an id in the written groups: another id of its side, B's side, another group, or nothing.
         self.written = [b"%d%s" % (k, mark) for k in range(max(len(self.a_bytes.tokens), len(self.b_bytes.tokens))) for mark in (b",", b"|", b";", b"")]
