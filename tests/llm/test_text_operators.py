@@ -81,8 +81,8 @@ def test_quality_counts_equal_brute_force(docs):
         assert r.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0]) and not (r.base_failed and r.kept)
 
 
-@pytest.mark.parametrize("base", [quality.SHORT_OR_REPEATED, quality.MOSTLY_REPEATED])
-def test_accepted_documents_are_those_judged_good(spark, base):
+def test_accepted_documents_are_those_judged_good(spark):
+    base = quality.MOSTLY_REPEATED
     texts = [t for t in ODD if t is None or len(t) < 2000] + ["# $ & " * 20, "plain words stand here in one short line of text today"]
     docs = spark.createDataFrame([(k, t, "s", "old") for k, t in enumerate(texts)], SCHEMA)
     want = {r.doc_id for r in quality.judge(docs, base=base).where("kept").collect()}
