@@ -31,8 +31,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.llm import words
@@ -122,19 +122,32 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
 
 
 def parts(docs: DataFrame, size: int, percent: int, part: int = 0, of: int = 1) -> DataFrame:
-    """``key`` and ``node`` for every part of every set that is not empty, in one of ``of`` ranges of keys."""
+    """``key`` and ``node`` for every part of every set that is not empty, in one of ``of`` ranges of keys.
+
+    A task gives the parts of equal sets once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _bands(percent)
+        seen: set[int] = set()
         for batch in batches:
-            sets = [s for s in _sets(batch.column(0), size) if len(s)]
-            keys = [part_keys(s, percent, bands) for s in sets]
+            sets = {_node(s): s for s in _sets(batch.column(0), size) if len(s)}
+            new = [node for node in sets if node not in seen]
+            seen.update(new)
+            keys = [part_keys(sets[node], percent, bands) for node in new]
             keys = [k[k % np.uint64(of) == np.uint64(part)] for k in keys]
-            yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _ragged(keys)], ["node", "keys"])
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), _ragged(keys)], ["node", "keys"])
 
     return docs.select("text").mapInArrow(run, "node long, keys array<long>").select(F.explode("keys").alias("key"), "node")
 
 
+def shared_parts(docs: DataFrame, size: int, percent: int, part: int = 0, of: int = 1) -> DataFrame:
+    """The ``parts`` that several different sets have, found in one shuffle by key."""
+    members = Window.partitionBy("key")
+    keys = parts(docs, size, percent, part, of).select("key", "node", F.min("node").over(members).alias("low"), F.max("node").over(members).alias("high"))
+    return keys.where("low < high").select("key", "node").distinct()
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """``node``, set size ``n``, bitmap ``bits`` and sorted shingle ``hashes`` of each document."""
 
@@ -364,6 +377,15 @@ def _one_key_a_group(keys: DataFrame) -> DataFrame:
     return keys.join(members.groupBy("n", "x1", "x2").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
 
 
+def _dealt_by_node(sets: DataFrame) -> DataFrame:
+    """``sets`` once per node, kept on the executors' disks where joins on ``node`` need them.
+
+    Whole sets are the bulk of the data, so they move once and not for every join.
+    """
+    number = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.repartition(number, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
+
+
 def _listed(ids: DataFrame) -> DataFrame:
     """``ids`` marked for a broadcast join if they are few enough."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
@@ -379,23 +401,18 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     # Sets have 4.5 * (100 - percent) / (100 + percent) keys a shingle.  A range shuffles a quarter key a shingle.
     number = max(1, -(-18 * (100 - percent) // (100 + percent)))
     for k in range(number):
-        # Read off the texts twice: the keys of all sets would take more storage than the texts.
-        keys = parts(docs, size, percent, k, number)
-        shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-        # Written first, so that the shuffle of all keys is gone before their members travel.
-        shared = written(shared, "jaccard-shared")
-        ranges.append(written(keys.join(shared, "key").distinct(), "jaccard-keys"))
-        discard(shared)
+        # Each range reads the texts anew: the keys of all sets would take more storage than the texts.
+        ranges.append(written(shared_parts(docs, size, percent, k, number), "jaccard-keys"))
     keys = written(_one_key_a_group(reduce(DataFrame.unionByName, ranges)), "jaccard-keys")
     discard(*ranges)
 
     chosen = prints.join(keys.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = written(chosen.select("doc_id"), "jaccard-chosen")
-    sets = shingle_sets(docs.join(_listed(chosen), "doc_id", "left_semi"), size).dropDuplicates(["node"])
-    sets = written(sets, "jaccard-shingles")
+    sets = _dealt_by_node(shingle_sets(docs.join(_listed(chosen), "doc_id", "left_semi"), size))
 
     found = _components(keys, sets, percent)
-    discard(chosen, sets, keys)
+    sets.unpersist()
+    discard(chosen, keys)
     named = prints.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

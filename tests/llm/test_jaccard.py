@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cyclewise.llm.jaccard import jaccard_components, keep_one_of_each
+from cyclewise.llm.jaccard import jaccard_components, keep_one_of_each, parts, shared_parts
 
 SCHEMA = "doc_id long, text string, node string, keys int"
 
@@ -65,3 +65,14 @@ def test_empty_table_and_repeated_rows(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).count() == 0
     twice = spark.createDataFrame([(5, "a b c d e f", "x", 1)] * 2, SCHEMA)
     assert [tuple(r) for r in jaccard_components(twice).collect()] == [(5, 2, 5)] * 2
+
+
+def test_parts_travel_once(spark):
+    rows = [(1, "a b c d e f g", "x", 1), (2, "A b c d e f g", "y", 2), (3, "a b c d e f h", "z", 3), (4, "p q r s t u v", "z", 3)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    keys = parts(docs, 3, 60)
+    assert keys.count() == keys.distinct().count()
+    shared = shared_parts(docs.repartition(3), 3, 60)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    members = keys.groupBy("key").agg({"node": "count"}).where("`count(node)` > 1").select("key")
+    assert {tuple(r) for r in shared.collect()} == {tuple(r) for r in keys.join(members, "key").collect()} != set()
