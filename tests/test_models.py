@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,22 @@ def test_the_better_model_is_stored_and_scores_later(spark, sf001, tmp_path):
     _, te, _ = jobs.fitted_booster(spark, sf001, 125, SMALL_BOOST)
     again = {r.unit: min(r.prediction, 125) for r in ensemble.score(te, model, WINDOW_FEATURES).collect()}
     assert again == pytest.approx({r.unit: r[best] for r in spark.read.parquet(f"{out}/predictions").collect()})
+
+
+def test_both_sides_of_a_split_follow_from_the_lighter_one():
+    """Sums of two levels over made-up rows, more than are worked on at a time, against a sum over every node."""
+    rng = np.random.default_rng(5)
+    rows = boosting.SLICE_ROWS + 1000
+    bins, misses = rng.integers(0, 8, (3, rows)).astype(np.uint8), rng.normal(size=(1, rows))
+    block = boosting.Block(bins, np.arange(rows, dtype=np.uint64), np.zeros(rows, np.int64), misses)
+    params = boosting.BoostingParams(max_depth=3, max_bins=8, subsample=1.0, feature_fraction=1.0)
+    member, tree, above = boosting.Member(params, -1), boosting.Grown(), None
+    for _ in range(params.max_depth):
+        above = boosting._both_sides(tree, above, block.sums([member], [tree])[0])
+        node = tree.nodes(bins)
+        for n in range(1 << len(tree.levels)):
+            for k in range(3):
+                for total, weights in zip(above[:, n, k], (misses[0][node == n], None)):
+                    assert total == pytest.approx(np.bincount(bins[k][node == n], weights, 8), abs=1e-6)
+        boosting._split(tree, above, np.arange(3), params)
+    assert block.after([tree]).misses[0] == pytest.approx(misses[0] - tree.leaves[tree.nodes(bins)])
