@@ -30,16 +30,30 @@ def with_split(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+#: Rows that a task holds at most on average while copies are dropped, at every size of a log.
+ROWS_PER_TASK = 500_000
+
+
+def spread_cycles(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows dealt out by ``keys`` over enough tasks for their number.
+
+    Copies are rare, so folding them before the shuffle would hold nearly every
+    row of a file split in memory and save next to nothing.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, -(-df.count() // ROWS_PER_TASK)), *keys)
+
+
 def distinct_cycles(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys``; rows sharing the keys are copies.
 
     ``subset`` is fixed per unit, so it joins the grouping keys and only
     numeric readings are carried by ``first``: that keeps the aggregation
-    hash-based (no sort), with copies folded before the shuffle.
+    hash-based (no sort).
     """
     group = [*keys, *(["subset"] if "subset" in df.columns and "subset" not in keys else [])]
     rest = [c for c in df.columns if c not in group]
-    return df.groupBy(*group).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
+    return spread_cycles(df, keys).groupBy(*group).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
 
 
 def dedupe_cycles(train: DataFrame, test: DataFrame) -> DataFrame:
