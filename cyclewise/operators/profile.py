@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions.columns import safe_corr, varies
-from cyclewise.operators.cleaning import finite_readings
+from cyclewise.operators.cleaning import distinct_cycles, finite_readings
 from cyclewise.operators.labels import with_lifetime
 from cyclewise.schema import ACTIVE_SENSORS, HISTOGRAM_BINS, SENSORS
 
@@ -44,6 +44,11 @@ def train_labels(train: DataFrame, readings: list[str] = ()) -> DataFrame:
     return x.withColumn("rul", F.col("lifetime") - F.col("time"))
 
 
+def _distinct_readings(train: DataFrame, sensors: list[str]) -> DataFrame:
+    """Each training cycle once, with clean ``sensors``."""
+    return distinct_cycles(finite_readings(train.select("unit", "time", *sensors)), ["unit", "time"])
+
+
 def _lifetime_stats(group: list[str]) -> list[Column]:
     pct = F.percentile(F.col("lifetime"), F.array(*[F.lit(p) for p in QUARTILES]))
     return [
@@ -102,7 +107,7 @@ def _rank_by(df: DataFrame, value: str, ascending: bool = True) -> DataFrame:
 
 def sensor_variance(train: DataFrame, sensors: list[str] = SENSORS) -> DataFrame:
     """Sample variance of each sensor over distinct training cycles, ranked ascending."""
-    clean = finite_readings(train.select("unit", "time", *sensors)).dropDuplicates(["unit", "time"])
+    clean = _distinct_readings(train, sensors)
     wide = clean.agg(*[F.when(varies(s) | (F.count(s) < 2), F.var_samp(s)).otherwise(0.0).alias(s) for s in sensors])
     return _rank_by(_long_form(wide, sensors, "variance"), "variance").select("sensor", "variance", "rank")
 
@@ -174,7 +179,7 @@ def sensor_correlation_matrix(train: DataFrame, sensors: list[str] = SENSORS) ->
     ``mapInPandas``); one small aggregation adds them up.  The correlation
     is null with fewer than two rows or no spread on either side.
     """
-    clean = finite_readings(train.select("unit", "time", *sensors)).dropDuplicates(["unit", "time"])
+    clean = _distinct_readings(train, sensors)
     first = clean.agg(*[F.first(s, ignorenulls=True).alias(s) for s in sensors]).first()
     shifts = [0.0 if first[s] is None else float(first[s]) for s in sensors]
     sums = (
@@ -304,7 +309,7 @@ def approx_rul_quantiles(train: DataFrame, probabilities: list[float] = RUL_PROB
 
 def approx_sensor_quantiles(train: DataFrame, sensors: list[str] = ACTIVE_SENSORS) -> DataFrame:
     """Quartiles of each active sensor over distinct training cycles, from sketches."""
-    clean = finite_readings(train.select("unit", "time", *sensors)).dropDuplicates(["unit", "time"])
+    clean = _distinct_readings(train, sensors)
     wide = clean.agg(*[F.percentile_approx(s, QUARTILES, APPROX_ACCURACY).alias(s) for s in sensors])
     long = _long_form(wide, sensors, "q")
     return long.select(
