@@ -174,3 +174,15 @@ def test_both_sides_of_a_split_follow_from_the_lighter_one():
                     assert total == pytest.approx(np.bincount(bins[k][node == n], weights, 8), abs=1e-6)
         boosting._split(tree, above, np.arange(3), params)
     assert block.after([tree]).misses[0] == pytest.approx(misses[0] - tree.leaves[tree.nodes(bins)])
+
+
+def test_rows_are_kept_in_small_blocks(spark, monkeypatch):
+    """Small blocks hold every row once and give the same model as a single one."""
+    df = spark.range(1000).selectExpr("id AS unit", "1L AS time", "CAST(id % 37 AS DOUBLE) AS a", "CAST(id % 37 * 2 AS DOUBLE) AS rul")
+    whole = boosting.fit_boosters(df, ["a"], [(SMALL_BOOST, -1)])[0]
+    monkeypatch.setattr(boosting, "SLICE_ROWS", 100)
+    rows = df.selectExpr("unit AS key", "CAST(0 AS SHORT) AS fold", "rul AS label", "a").coalesce(1)
+    blocks = boosting._blocks(rows, ["a"], [np.arange(36.0)], [0.0]).collect()
+    assert [len(b.key) for b in blocks] == [100] * 10
+    assert sorted(k for b in blocks for k in b.key.tolist()) == list(range(1000))
+    assert [t.leaf for t in boosting.fit_boosters(df, ["a"], [(SMALL_BOOST, -1)])[0].trees] == [pytest.approx(t.leaf) for t in whole.trees]
